@@ -27,7 +27,7 @@ def score_windows(volumes: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     """
     g = list(group_cols)
     vol = active_keys(volumes)
-    stats = window_stats(vol, g).drop("total_exact")
+    stats = window_stats(vol, g).drop("total_units")
     scored = vol.join(stats, [*g, "window_start", "window_end"])
     return scored.withColumn("share", F.col("volume_kb") / F.col("total_kb")).withColumn(
         "z",
@@ -71,7 +71,7 @@ def top_k(volumes: DataFrame, k: float | int, group_cols: Sequence[str] = ()) ->
         raise ValueError(f"k must be at least 0, got {k}")
     limit = int(float(k))
     w = Window.partitionBy(*group_cols, "window_start").orderBy(
-        F.col("volume_exact").desc(), F.col("key").asc()
+        F.col("volume_units").desc(), F.col("key").asc()
     )
     return (
         active_keys(volumes)

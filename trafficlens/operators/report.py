@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.operators.volume import units_to_kb
 from trafficlens.schema import MONITOR_TYPES
 
 
@@ -15,11 +16,11 @@ def result_summary(rows: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame
     key holding each, and the mean of the returned volumes only."""
     return rows.groupBy(*group_cols, "window_start", "window_end").agg(
         F.count("*").alias("n_keys"),
-        F.max("volume_exact").cast("double").alias("max_kb"),
-        F.min_by("key", F.struct(-F.col("volume_exact"), F.col("key"))).alias("max_key"),
-        F.min("volume_exact").cast("double").alias("min_kb"),
-        F.min_by("key", F.struct(F.col("volume_exact"), F.col("key"))).alias("min_key"),
-        F.avg("volume_exact").cast("double").alias("avg_kb"),
+        units_to_kb(F.max("volume_units")).alias("max_kb"),
+        F.min_by("key", F.struct(-F.col("volume_units"), F.col("key"))).alias("max_key"),
+        units_to_kb(F.min("volume_units")).alias("min_kb"),
+        F.min_by("key", F.struct(F.col("volume_units"), F.col("key"))).alias("min_key"),
+        (units_to_kb(F.sum("volume_units")) / F.count("*")).alias("avg_kb"),
     )
 
 

@@ -2,20 +2,39 @@
 
 Sliding windows are built from panes.  Rows are first summed per slide-sized
 pane and key (a partial and final hash aggregate, so a hot key is combined on
-the map side before any shuffle), and only then is each pane copied into the
-``size / slide`` windows that hold it.  Copying panes instead of packets keeps
-the expansion proportional to distinct (pane, key) pairs rather than to rows.
-Sums stay exact decimals until the end.
+the map side before any shuffle).  Each pane then enters the windows of its
+key at ``pane - size + slide`` and leaves them at ``pane + slide``; running
+sums over these enter/leave events, ordered by time within each key, give
+stretches of window starts that share one sum, and each stretch is expanded
+into its windows.  Nothing is aggregated after the expansion, and the sort
+per key holds two events per pane, bounded by the time span, not by rows.
+Sizes are summed as exact integers of micro-KB (``size_kb`` is DECIMAL(18,6),
+so one micro-KB is its unit in the last place).  Integer sums are exact in any
+order, run inside whole-stage codegen, and raise on overflow under ANSI mode
+instead of wrapping; they become doubles only in the output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.functions.timefn import MICROS, floor_micros, micros, window_starts
+from trafficlens.functions.timefn import MICROS, floor_micros, micros
+
+UNITS_PER_KB = 1_000_000
+
+
+def size_units(size: Column | str) -> Column:
+    """A DECIMAL(18,6) size as an exact count of micro-KB."""
+    col = F.col(size) if isinstance(size, str) else size
+    return (col * F.lit(UNITS_PER_KB)).cast("bigint")
+
+
+def units_to_kb(units: Column | str) -> Column:
+    col = F.col(units) if isinstance(units, str) else units
+    return col.cast("double") / F.lit(float(UNITS_PER_KB))
 
 
 def check_window(size_s: int, slide_s: int) -> None:
@@ -47,9 +66,11 @@ def windowed_volume(
 
     ``size_s`` and ``slide_s`` are seconds, either literals or the names of
     integer columns that are part of ``group_cols`` (one window shape per
-    group, as when many rules are answered at once).  Rows with a null key or
-    measure are ignored.  Output: ``group_cols``, ``window_start``,
-    ``window_end``, ``key``, ``volume_exact`` (decimal), ``volume_kb``
+    group, as when many rules are answered at once).  ``measure`` is a
+    DECIMAL(18,6) size, or with ``count_col`` given, pre-summed micro-KB
+    (``vol``) and packet counts from :func:`second_panes`.  Rows with a null
+    key or measure are ignored.  Output: ``group_cols``, ``window_start``,
+    ``window_end``, ``key``, ``volume_units`` (exact micro-KB), ``volume_kb``
     (double) and ``packets``.  With ``active_only`` only keys whose sum is
     above 0 are kept (the activity filter, applied after the sum).
     """
@@ -59,43 +80,77 @@ def windowed_volume(
     g = list(group_cols)
     size_us, slide_us = _seconds(size_s), _seconds(slide_s)
     counted = F.col(count_col) if count_col else F.lit(1)
+    units = F.col(measure) if count_col else size_units(measure)
     rows = keyed.where(F.col("key").isNotNull() & F.col(measure).isNotNull())
     panes = rows.groupBy(*g, "key", floor_micros(micros(time_col), slide_us).alias("pane_us")).agg(
-        F.sum(measure).alias("vol"), F.sum(counted).cast("bigint").alias("packets")
+        F.sum(units).alias("vol"), F.sum(counted).cast("bigint").alias("packets")
     )
     if literal and size_s == slide_s:
         wins = panes.withColumnRenamed("pane_us", "ws_us")
     else:
-        wins = (
-            panes.select(
-                *g,
-                "key",
-                F.explode(window_starts(F.col("pane_us"), size_us, slide_us)).alias("ws_us"),
-                "vol",
-                "packets",
-            )
-            .groupBy(*g, "ws_us", "key")
-            .agg(F.sum("vol").alias("vol"), F.sum("packets").alias("packets"))
-        )
+        wins = _slide(panes, g, size_us, slide_us)
     out = wins.select(
         *g,
         F.timestamp_micros(F.col("ws_us")).alias("window_start"),
         F.timestamp_micros(F.col("ws_us") + size_us).alias("window_end"),
         "key",
-        F.col("vol").alias("volume_exact"),
-        F.col("vol").cast("double").alias("volume_kb"),
+        F.col("vol").alias("volume_units"),
+        units_to_kb("vol").alias("volume_kb"),
         "packets",
     )
     return active_keys(out) if active_only else out
 
 
+def _slide(panes: DataFrame, g: list[str], size_us: Column, slide_us: Column) -> DataFrame:
+    """Window sums per key from slide-aligned panes, via enter/leave events."""
+    pane = F.col("pane_us")
+    events = panes.select(
+        *g,
+        "key",
+        F.explode(
+            F.array(
+                F.struct(
+                    (pane - size_us + slide_us).alias("t"),
+                    F.col("vol").alias("dv"),
+                    F.col("packets").alias("dn"),
+                    F.lit(1).alias("dc"),
+                ),
+                F.struct(
+                    (pane + slide_us).alias("t"),
+                    (-F.col("vol")).alias("dv"),
+                    (-F.col("packets")).alias("dn"),
+                    F.lit(-1).alias("dc"),
+                ),
+            )
+        ).alias("e"),
+    ).select(*g, "key", "e.*")
+    order = Window.partitionBy(*g, "key").orderBy("t")
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = events.select(
+        *g,
+        "key",
+        "t",
+        F.lead("t").over(order).alias("next_t"),
+        F.sum("dv").over(upto).alias("vol"),
+        F.sum("dn").over(upto).alias("packets"),
+        F.sum("dc").over(upto).alias("panes"),
+    ).where((F.col("panes") > 0) & (F.col("next_t") > F.col("t")))
+    return stretches.select(
+        *g,
+        "key",
+        F.explode(F.sequence(F.col("t"), F.col("next_t") - slide_us, slide_us)).alias("ws_us"),
+        "vol",
+        "packets",
+    )
+
+
 def active_keys(volumes: DataFrame) -> DataFrame:
     """Keep keys whose window sum is above 0 (a HAVING on the window sum)."""
-    return volumes.where(F.col("volume_exact") > 0)
+    return volumes.where(F.col("volume_units") > 0)
 
 
 def second_panes(stacked: DataFrame, group_cols: Sequence[str] = ("dimension",)) -> DataFrame:
-    """Sum per whole second and key: ``(group_cols, key, ts, vol, packets)``.
+    """Micro-KB per whole second and key: ``(group_cols, key, ts, vol, packets)``.
 
     Every window of whole seconds can be rebuilt from these panes, so many
     window shapes can share one pass over the packets.
@@ -104,7 +159,7 @@ def second_panes(stacked: DataFrame, group_cols: Sequence[str] = ("dimension",))
     return (
         stacked.where(F.col("key").isNotNull() & F.col("size_kb").isNotNull())
         .groupBy(*g, "key", floor_micros(micros("ts"), MICROS).alias("sec_us"))
-        .agg(F.sum("size_kb").alias("vol"), F.count("*").alias("packets"))
+        .agg(F.sum(size_units("size_kb")).alias("vol"), F.count("*").alias("packets"))
         .select(*g, "key", F.timestamp_micros(F.col("sec_us")).alias("ts"), "vol", "packets")
     )
 
@@ -114,8 +169,8 @@ def window_totals(volumes: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     return (
         active_keys(volumes)
         .groupBy(*group_cols, "window_start", "window_end")
-        .agg(F.count("*").alias("active_keys"), F.sum("volume_exact").alias("total_exact"))
-        .withColumn("total_kb", F.col("total_exact").cast("double"))
+        .agg(F.count("*").alias("active_keys"), F.sum("volume_units").alias("total_units"))
+        .withColumn("total_kb", units_to_kb("total_units"))
     )
 
 
@@ -131,10 +186,10 @@ def window_stats(volumes: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
         .groupBy(*group_cols, "window_start", "window_end")
         .agg(
             F.count("*").alias("active_keys"),
-            F.sum("volume_exact").alias("total_exact"),
+            F.sum("volume_units").alias("total_units"),
             F.stddev_pop("volume_kb").alias("sd_kb"),
         )
-        .withColumn("total_kb", F.col("total_exact").cast("double"))
+        .withColumn("total_kb", units_to_kb("total_units"))
         .withColumn("mean_kb", F.col("total_kb") / F.col("active_keys"))
     )
 

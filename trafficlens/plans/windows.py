@@ -68,7 +68,7 @@ def windowed_volume_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Protocol volume per window before the activity filter, with row counts,
     so that zero and negative sums are visible."""
     vol = _volume(spark, folder, "protocol", TEN_S, TWO_S, active_only=False)
-    return vol.select(*VOLUME_COLUMNS, "packets", (F.col("volume_exact") > 0).alias("active"))
+    return vol.select(*VOLUME_COLUMNS, "packets", (F.col("volume_units") > 0).alias("active"))
 
 
 WINDOWED_VOLUME_RAW_SQL = f"""
