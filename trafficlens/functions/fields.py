@@ -48,5 +48,6 @@ def file_opened_at(path: Column) -> Column:
 
 
 def format_size(size: Column) -> Column:
-    """A decimal size in plain notation with exactly six decimals."""
-    return F.format_string("%.6f", size)
+    """A size in plain notation with exactly six decimals (DECIMAL(18,6) prints
+    its full scale and never switches to exponent notation)."""
+    return size.cast("decimal(18,6)").cast("string")
