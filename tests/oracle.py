@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -36,7 +37,10 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
         elif s.dtype == object:
-            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            if s.map(lambda v: isinstance(v, datetime.date)).any():
+                out[c] = pd.to_datetime(s).astype("datetime64[us]")
+            else:
+                out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
     return out
 
 
