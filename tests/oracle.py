@@ -59,6 +59,13 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key=None,
             x, y = av.astype(float).to_numpy(), ev.astype(float).to_numpy()
             ok = np.isclose(x, y, rtol=rtol, atol=atol, equal_nan=True)
             assert ok.all(), f"column {c}: {int((~ok).sum())} differ, e.g.\n{a[~ok].head()}\n{e[~ok].head()}"
+        elif av.map(lambda v: isinstance(v, tuple) and any(isinstance(x, float) for x in v)).any():
+            def close(x, y):
+                if not isinstance(x, tuple) or not isinstance(y, tuple):
+                    return (not isinstance(x, tuple)) and (not isinstance(y, tuple))
+                return len(x) == len(y) and bool(np.isclose(np.array(x, float), np.array(y, float), rtol=rtol, atol=atol).all())
+            same = pd.Series([close(x, y) for x, y in zip(av, ev)])
+            assert same.all(), f"column {c}: {int((~same).sum())} differ, e.g.\n{a[~same].head()}\n{e[~same].head()}"
         else:
             same = (av.astype(object).where(av.notna(), None) == ev.astype(object).where(ev.notna(), None)) | (
                 av.isna() & ev.isna()
