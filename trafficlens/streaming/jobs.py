@@ -1,0 +1,266 @@
+"""Streaming jobs over landed packets and the sender log.
+
+Each job is a ``foreachBatch`` handler around three steps: ingest the batch
+(first deliveries only, parsed, bad lines quarantined), add its sums per
+second and key to the pane table, and publish the windows that the batch's
+arrival times closed.  All writes replace the batch's own partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trafficlens.functions.timefn import MICROS, micros
+from trafficlens.operators import detect
+from trafficlens.operators import rules as R
+from trafficlens.operators.text import tokenize
+from trafficlens.operators.volume import windowed_volume
+from trafficlens.streaming import panes as P
+from trafficlens.streaming.landing import ingest_batch
+
+Answer = Callable[[DataFrame], DataFrame]
+DIMENSION_KEYS = {"src_ip": "src_ip", "protocol": "protocol"}
+
+
+def pane_batch(
+    rows: DataFrame,
+    root: str,
+    batch_id: int,
+    dimensions: dict[str, str],
+    time_col: str,
+    horizon_s: int,
+    answer: Answer,
+    measure: str | None = "size_kb",
+) -> None:
+    """Add one batch to the pane table and publish the windows it closed."""
+    spark = rows.sparkSession
+    rows = rows.persist()
+    P.write_batch(P.to_panes(rows, dimensions, time_col, measure), f"{root}/panes", batch_id)
+    batch_max = rows.agg(F.max(micros(time_col))).first()[0]
+    low = P.progress(spark, root, before=batch_id)
+    high = max(x for x in (low, batch_max) if x is not None) if (low is not None or batch_max is not None) else None
+    if high is not None and (low is None or high > low):
+        P.publish_closed(spark, root, batch_id, low, high, horizon_s, answer)
+    P.record_progress(spark, root, batch_id, high)
+    rows.unpersist()
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
+def run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+# --- answers from panes -----------------------------------------------------
+
+
+def rules_answer(rules: DataFrame) -> tuple[Answer, int]:
+    """Answer function for all valid rules, and the longest window."""
+    valid = R.small(R.validate_rules(rules).where("valid")).cache()
+    shapes = valid.select(*R.SHAPE).distinct()
+    kmax = valid.where(F.col("kind") == "topk").agg(F.max("k")).first()[0]
+    horizon = valid.agg(F.max("window_s")).first()[0] or 1
+
+    def answer(panes: DataFrame) -> DataFrame:
+        shaped = panes.join(F.broadcast(shapes), "dimension")
+        vol = windowed_volume(shaped, "window_s", "slide_s", R.SHAPE, measure="vol", count_col="packets")
+        return R.answer_rules(vol, valid, R.SHAPE, kmax)
+
+    return answer, horizon
+
+
+def monitor_answer(panes: DataFrame) -> DataFrame:
+    vol = windowed_volume(panes, 10, 2, ["dimension"], measure="vol", count_col="packets")
+    return detect.traffic_share(vol, ["dimension"]).select(
+        "window_start", "window_end", "dimension", "key", "volume_kb", "share"
+    )
+
+
+def throughput_answer(panes: DataFrame) -> DataFrame:
+    vol = windowed_volume(panes, 1, 1, measure="vol", count_col="packets", active_only=False)
+    return vol.select(
+        F.col("window_start").alias("interval_start"),
+        F.col("window_end").alias("interval_end"),
+        "packets",
+        F.col("volume_kb").alias("kb"),
+        (F.col("volume_kb") / F.lit(1024.0)).alias("mb_per_s"),
+        "window_end",
+    )
+
+
+def word_answer(panes: DataFrame) -> DataFrame:
+    counts = windowed_volume(panes, 1, 1, measure="vol", count_col="packets", active_only=False)
+    return counts.select("window_start", "window_end", F.col("key").alias("word"), F.col("packets").alias("n"))
+
+
+# --- jobs -------------------------------------------------------------------
+
+
+def stream_rules(lines: DataFrame, rules: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Answer every valid rule on each slide of landed traffic (time = arrival)."""
+    answer, horizon = rules_answer(rules)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        packets = ingest_batch(batch, f"{root}/ingest", batch_id)
+        pane_batch(packets, root, batch_id, DIMENSION_KEYS, "arrived_at", horizon, answer)
+
+    return _run(lines, handle, checkpoint, available_now), answer, horizon
+
+
+def stream_monitor(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Both dimensions' shares of the last 10 s, every 2 s, of landed traffic."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        packets = ingest_batch(batch, f"{root}/ingest", batch_id)
+        pane_batch(packets, root, batch_id, DIMENSION_KEYS, "arrived_at", 10, monitor_answer)
+
+    return _run(lines, handle, checkpoint, available_now)
+
+
+def stream_throughput(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Packets, KB and MB/s per second of landed traffic."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        packets = ingest_batch(batch, f"{root}/ingest", batch_id).withColumn("all", F.lit("*"))
+        pane_batch(packets, root, batch_id, {"all": "all"}, "arrived_at", 1, throughput_answer)
+
+    return _run(lines, handle, checkpoint, available_now)
+
+
+def stream_word_count(log: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+    """Words of the sender log counted per one-second window of ``logged_at``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        words = tokenize(batch, keep=("logged_at",))
+        pane_batch(words, root, batch_id, {"word": "word"}, "logged_at", 1, word_answer, measure=None)
+
+    return _run(log, handle, checkpoint, available_now)
+
+
+def finish(spark: SparkSession, root: str, horizon_s: int, answer: Answer) -> DataFrame | None:
+    """Publish the windows still open after a finite input, then return all
+    published rows."""
+    P.flush(spark, root, horizon_s, answer)
+    return P.results(spark, root)
+
+
+# --- event time with a watermark ---------------------------------------------
+
+
+def _late_cut(files: DataFrame, before_us: int | None, delay_us: int) -> DataFrame:
+    """Watermark in force for each file: the largest row time among earlier
+    files (earlier batches included) minus the delay."""
+    from pyspark.sql import Window
+
+    order = Window.orderBy("arrived_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    prior = F.max("t_us").over(order)
+    if before_us is not None:
+        prior = F.greatest(F.coalesce(prior, F.lit(before_us)), F.lit(before_us))
+    return files.select("file_id", (prior - F.lit(delay_us)).alias("watermark_us"))
+
+
+def stream_volume(
+    lines: DataFrame,
+    root: str,
+    checkpoint: str,
+    size_s: int = 10,
+    slide_s: int = 2,
+    delay_s: int = 60,
+    available_now: bool = True,
+):
+    """Windowed source-address volume over landed packets timed by the second
+    their file was opened, with a watermark of ``delay_s``.
+
+    Files count in arrival order.  Before each file the watermark is the
+    largest row time of earlier files minus the delay, and a row counts only
+    in windows that end after it.  Each batch adds its per-window partial
+    sums to a table; windows that end at or before the watermark are closed
+    and published once.  The per-file watermark is computed within the batch
+    (a sort of the batch's files only), so results do not depend on how
+    files are grouped into batches.
+    """
+    from trafficlens.functions.fields import file_opened_at
+
+    size_us, slide_us, delay_us = size_s * MICROS, slide_s * MICROS, delay_s * MICROS
+    horizon = size_s
+
+    def answer(partials: DataFrame) -> DataFrame:
+        return (
+            partials.groupBy("window_start", "window_end", "key")
+            .agg(F.sum("vol").alias("vol"))
+            .where(F.col("vol") > 0)
+            .select("window_start", "window_end", "key", (F.col("vol").cast("double") / F.lit(1e6)).alias("volume_kb"))
+        )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        packets = ingest_batch(batch, f"{root}/ingest", batch_id)
+        opened = batch.select("file_id", "path", "arrived_at").distinct().withColumn(
+            "t_us", micros(file_opened_at(F.col("path")))
+        )
+        timed = packets.join(opened.select("file_id", "t_us"), "file_id").where(F.col("t_us").isNotNull())
+        with_rows = opened.join(timed.select("file_id").distinct(), "file_id", "left_semi")
+        before = P.progress(spark, root, before=batch_id)
+        cut = _late_cut(with_rows, before, delay_us)
+        pane = F.col("t_us") - F.pmod(F.col("t_us"), F.lit(slide_us))
+        rows = timed.join(cut, "file_id").where(F.col("src_ip").isNotNull()).select(
+            F.col("src_ip").alias("key"),
+            (F.col("size_kb") * F.lit(1_000_000)).cast("bigint").alias("u"),
+            "watermark_us",
+            F.explode(F.sequence(pane - F.lit(size_us - slide_us), pane, F.lit(slide_us))).alias("ws"),
+        ).where(F.col("watermark_us").isNull() | (F.col("ws") + F.lit(size_us) > F.col("watermark_us")))
+        partials = rows.groupBy("ws", "key").agg(F.sum("u").alias("vol")).select(
+            F.timestamp_micros("ws").alias("window_start"),
+            F.timestamp_micros(F.col("ws") + F.lit(size_us)).alias("window_end"),
+            "key",
+            "vol",
+        )
+        P.write_batch(partials, f"{root}/partials", batch_id)
+        batch_max = timed.agg(F.max("t_us")).first()[0]
+        high = max(x for x in (before, batch_max) if x is not None) if (before is not None or batch_max is not None) else None
+        low_wm = None if before is None else before - delay_us
+        high_wm = None if high is None else high - delay_us
+        if high_wm is not None and (low_wm is None or high_wm > low_wm):
+            _publish_partials(spark, root, batch_id, low_wm, high_wm, answer)
+        P.record_progress(spark, root, batch_id, high)
+
+    return _run(lines, handle, checkpoint, available_now), answer, horizon, delay_us
+
+
+def _publish_partials(spark, root, batch_id, low_us, high_us, answer) -> None:
+    partials = P.read_or_none(spark, f"{root}/partials")
+    if partials is None:
+        return
+    end = micros("window_end")
+    if low_us is not None:
+        partials = partials.where(end > F.lit(low_us))
+    partials = partials.where(end <= F.lit(high_us))
+    P.write_batch(answer(partials), f"{root}/results", batch_id)
+
+
+def finish_volume(spark: SparkSession, root: str, answer: Answer, delay_us: int) -> DataFrame | None:
+    """Close every window still open once the input is drained."""
+    log = P.read_or_none(spark, f"{root}/progress")
+    if log is None:
+        return None
+    last = log.agg(F.max("batch_id")).first()[0]
+    flushed = log.where((F.col("batch_id") == last) & F.col("flush")).count() > 0
+    flush_id = last if flushed else last + 1
+    before = P.progress(spark, root, before=flush_id)
+    partials = P.read_or_none(spark, f"{root}/partials")
+    if partials is not None and before is not None:
+        out = answer(partials.where(micros("window_end") > F.lit(before - delay_us)))
+        P.write_batch(out, f"{root}/results", flush_id)
+    P.write_batch(
+        spark.createDataFrame([(before, True)], "max_us BIGINT, flush BOOLEAN"), f"{root}/progress", flush_id
+    )
+    return P.results(spark, root)

@@ -1,0 +1,122 @@
+"""Per-batch tables shared by the streaming jobs: the pane table, the progress
+log and the published results."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trafficlens.functions.timefn import MICROS, floor_micros, micros
+from trafficlens.operators.volume import size_units
+from trafficlens.sources.results import replace_partitions
+
+PANE_COLUMNS = ["dimension", "key", "ts", "vol", "packets"]
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace partition ``batch_id`` of the table at ``path`` with ``df``."""
+    replace_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
+
+
+def progress(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Largest event time (micros) recorded by batches before ``before``."""
+    log = read_or_none(spark, f"{root}/progress")
+    if log is None:
+        return None
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    return log.agg(F.max("max_us")).first()[0]
+
+
+def record_progress(spark: SparkSession, root: str, batch_id: int, max_us: int | None) -> None:
+    row = spark.createDataFrame([(max_us, False)], "max_us BIGINT, flush BOOLEAN")
+    write_batch(row, f"{root}/progress", batch_id)
+
+
+def to_panes(rows: DataFrame, dimensions: dict[str, str], time_col: str, measure: str | None = "size_kb") -> DataFrame:
+    """Sums per whole second for each dimension: ``dimensions`` maps a dimension
+    name to the column holding its key.  With ``measure`` None every row
+    counts 1 (word counts)."""
+    stacked = rows.select(
+        F.col(time_col).alias("t"),
+        (size_units(measure) if measure else F.lit(0).cast("bigint")).alias("u"),
+        F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("key")) for d, c in dimensions.items()])).alias("d"),
+    ).where(F.col("d.key").isNotNull() & F.col("u").isNotNull())
+    return (
+        stacked.groupBy("d.dimension", "d.key", floor_micros(micros("t"), MICROS).alias("sec_us"))
+        .agg(F.sum("u").alias("vol"), F.count("*").alias("packets"))
+        .select("dimension", "key", F.timestamp_micros("sec_us").alias("ts"), "vol", "packets")
+    )
+
+
+def publish_closed(
+    spark: SparkSession,
+    root: str,
+    batch_id: int,
+    low_us: int | None,
+    high_us: int | None,
+    horizon_s: int,
+    answer: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Publish windows ending in ``(low_us, high_us]`` (``None`` = unbounded).
+
+    ``answer`` turns panes into result rows with a ``window_end`` column;
+    only panes within ``horizon_s`` (the longest window) before ``low_us``
+    are read, so each batch reads a bounded slice of the pane table.
+    """
+    panes = read_or_none(spark, f"{root}/panes")
+    if panes is None:
+        return
+    panes = panes.select(PANE_COLUMNS)
+    if low_us is not None:
+        panes = panes.where(F.col("ts") >= F.timestamp_micros(F.lit(low_us - (horizon_s + 1) * MICROS)))
+    if high_us is not None:
+        panes = panes.where(F.col("ts") < F.timestamp_micros(F.lit(high_us)))
+    out = answer(panes)
+    end = micros("window_end")
+    if low_us is not None:
+        out = out.where(end > F.lit(low_us))
+    if high_us is not None:
+        out = out.where(end <= F.lit(high_us))
+    write_batch(out, f"{root}/results", batch_id)
+
+
+def flush(spark: SparkSession, root: str, horizon_s: int, answer: Callable[[DataFrame], DataFrame]) -> None:
+    """After a finite input is drained, publish every window still open as one
+    last batch; running it again rewrites the same partition."""
+    log = read_or_none(spark, f"{root}/progress")
+    if log is None:
+        return
+    last = log.agg(F.max("batch_id")).first()[0]
+    high = progress(spark, root)
+    flush_id = last + 1 if not _is_flush(spark, root, last) else last
+    low = progress(spark, root, before=flush_id)
+    if high is None:
+        return
+    publish_closed(spark, root, flush_id, low, None, horizon_s, answer)
+    write_batch(spark.createDataFrame([(high, True)], "max_us BIGINT, flush BOOLEAN"), f"{root}/progress", flush_id)
+
+
+def _is_flush(spark: SparkSession, root: str, batch_id: int) -> bool:
+    log = spark.read.parquet(f"{root}/progress")
+    row = log.where(F.col("batch_id") == batch_id).select("flush").first()
+    return bool(row and row[0])
+
+
+def results(spark: SparkSession, root: str) -> DataFrame | None:
+    """Published rows of batches recorded in the progress log."""
+    res = read_or_none(spark, f"{root}/results")
+    done = read_or_none(spark, f"{root}/progress")
+    if res is None or done is None:
+        return None
+    return res.join(F.broadcast(done.select("batch_id").distinct()), "batch_id", "left_semi")
