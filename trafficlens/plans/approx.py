@@ -21,7 +21,7 @@ from trafficlens.plans.sqlparts import scored_cte, volume_cte
 from trafficlens.sources.tables import read_table
 
 TEN_MINUTES, HOUR = 600, 3600
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
