@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.llm.columns import bound
 from trafficlens.sources.tables import read_table
 
 #: Kind, what stands before the counted characters, those characters, and how many there
@@ -112,15 +113,14 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
 
 def without_inner(spans: Column) -> Column:
     """Spans without the random runs that a fixed pattern's span overlaps."""
-    fixed = F.filter(spans, lambda s: s["rank"] < len(PATTERNS))
-    return F.filter(spans, lambda s: (s["rank"] < len(PATTERNS)) | ~F.exists(
-        fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
+    return bound(F.filter(spans, lambda s: s["rank"] < len(PATTERNS)), lambda fixed: F.filter(
+        spans, lambda s: (s["rank"] < len(PATTERNS)) | ~F.exists(
+            fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))))
 
 
 def find_secrets(df: DataFrame, ratios: list[float], text_col: str = "text") -> DataFrame:
     """``df`` with ``secret_spans``: sorted (start, rank, end, kind), ends exclusive, in code points."""
-    return df.withColumn("secret_spans", secret_spans(F.col(text_col), ratios)).withColumn(
-        "secret_spans", without_inner(F.col("secret_spans")))
+    return df.withColumn("secret_spans", bound(secret_spans(F.col(text_col), ratios), without_inner))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
