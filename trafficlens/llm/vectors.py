@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.llm.components import components
+from trafficlens.llm.buckets import chunk_pairs, groups, shared_first
 from trafficlens.llm.tables import settled
 from trafficlens.sources.tables import read_table
 
@@ -122,35 +123,6 @@ def memberships(classes: DataFrame, filters: CapFilters) -> DataFrame:
         decode, "filter long, id long, copies long, vector binary, filters binary")
 
 
-def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Runs of rows that agree in the first ``keys`` columns; the input is sorted by them."""
-    rest: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table]).combine_chunks()
-        if not table.num_rows:
-            continue
-        key = np.stack([table.column(i).to_numpy() for i in range(keys)])
-        cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1).tolist()]
-        for start, end in zip(cuts, cuts[1:]):
-            yield table.slice(start, end - start)
-        rest = table.slice(cuts[-1])
-    if rest is not None and rest.num_rows:
-        yield rest
-
-
-def shared_first(filters: list[np.ndarray], a: np.ndarray, b: np.ndarray, here: int) -> np.ndarray:
-    """Whether ``here`` is the least filter that the rows ``a`` and ``b`` share."""
-    width = max(map(len, filters))
-    table = np.stack([np.pad(own, (0, width - len(own)), constant_values=-1) for own in filters])
-    table[table >= here] = -1
-    earlier = np.zeros(len(a), bool)
-    for n in range(int((table >= 0).sum(axis=1).max(initial=0))):
-        column = table[a, n]
-        earlier |= (column[:, None] == table[b]).any(axis=1) & (column >= 0)
-    return ~earlier
-
-
 def compared(cosine: float, kind: type):
     """Links within each group of vectors: per vector, how many, and one linked to all others it reaches."""
     def compare(batches: Iterator[pa.RecordBatch]):
@@ -202,15 +174,9 @@ def near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
     classes = settled(good.groupBy(*key).agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vector-classes")
     members = settled(memberships(classes, CapFilters.for_size(classes.count(), max(length, 2), cosine)), "vector-filters")
-    sizes = members.groupBy("filter").count().where("count > 1").select(
-        "filter", F.ceil(F.col("count") / CHUNK).cast("int").alias("chunks"))
-    # every pair of a filter's chunks is a group of its own
-    side = F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks")).cast("int")
-    pairs = (members.join(sizes, "filter").withColumn("side", side)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .select("filter", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"),
-                     "side", "id", "copies", "vector", "filters"))
-    links = settled(pairs.repartition("filter", "i", "j").sortWithinPartitions("filter", "i", "j").mapInArrow(
+    pairs = chunk_pairs(members, "filter", CHUNK)
+    links = settled(pairs.select(
+        "filter", "i", "j", "side", "id", "copies", "vector", "filters").mapInArrow(
         compared(cosine, np.float32 if single else np.float64), "a long, b long, n long"), "vector-links")
     found = (classes.drop("vector")
              .join(links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")), "id", "left")
