@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
 from trafficlens.llm.tables import settled
 from trafficlens.sources.tables import read_table
@@ -230,8 +231,11 @@ def train(df: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Lang
     return models
 
 
-def identify(df: DataFrame, models: LanguageModels | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``lang_pred``, ``score``, ``entropy``, ``rejected``: one row for each row of ``df``.
+def identify(df: DataFrame, models: LanguageModels | None, id_col: str = "doc_id", text_col: str = "text",
+             further: tuple[str, ...] = ()) -> DataFrame:
+    """``id_col``, ``lang_pred``, ``score``, ``entropy``, ``rejected`` and the columns named in ``further``.
+
+    One row for each row of ``df``.
 
     The prediction is the language with the lowest cross-entropy per letter over the whole
     text; ties go to the first by name.  ``score`` is its share of the probability, with
@@ -254,9 +258,9 @@ def identify(df: DataFrame, models: LanguageModels | None, id_col: str = "doc_id
                     numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
                     scores = np.concatenate([scores, models.score(new)])
                 ids = np.fromiter(map(numbers.__getitem__, flat), np.int64, len(flat))
-                yield answers(part.column(0), found, ids, scores)
+                yield answers(part, found, ids, scores)
 
-    def answers(keys, found, ids, scores):
+    def answers(part, found, ids, scores):
         n = np.fromiter(map(len, found), np.int64, len(found))
         some = np.flatnonzero(n)
         pred, sure, nats = (np.zeros(len(n), t) for t in (np.int64, float, float))
@@ -272,12 +276,15 @@ def identify(df: DataFrame, models: LanguageModels | None, id_col: str = "doc_id
             odd[some] = nats[some] > mean + deviation * (4 + 6 / np.sqrt(n[some]))
         names = [models.langs[k] if m else UNKNOWN for k, m in zip(pred, n)]
         return pa.RecordBatch.from_arrays(
-            [keys, pa.array(names, pa.string()), pa.array(sure), pa.array(nats), pa.array(odd)],
-            names=[id_col, "lang_pred", "score", "entropy", "rejected"])
-
-    source = df.select(id_col, text_col)
-    return source.mapInArrow(predict, f"`{id_col}` {source.schema[0].dataType.simpleString()}, lang_pred string, "
-                                      "score double, entropy double, rejected boolean")
+            [*(part.column(i) for i in kept), pa.array(names, pa.string()), pa.array(sure), pa.array(nats), pa.array(odd)],
+            names=[field.name for field in schema])
+
+    source = df.select(id_col, text_col, *[name for name in further if name not in (id_col, text_col)])
+    kept = [0, *(source.columns.index(name) for name in further)]
+    schema = StructType([source.schema[i] for i in kept])
+    for name, kind in (("lang_pred", StringType()), ("score", DoubleType()), ("entropy", DoubleType()), ("rejected", BooleanType())):
+        schema = schema.add(name, kind)
+    return source.mapInArrow(predict, schema)
 
 
 def held_out(id_col: str = "doc_id"):
