@@ -4,10 +4,10 @@ Encoding.  The tokens of a text's first ``i`` bytes end in one certain token, an
 tokens may stand side by side only if BPE splits their joined bytes just there.  So
 the last token at ``i`` is the one token ending at ``i`` that may follow the last
 token at its own start.  A state of the transducer is all that later bytes can depend
-on: the positions from which a longer token may still begin, and the tokens chosen up
-to each.  Tokens that all of these positions agree on are emitted.  States are built
-when first reached and kept in a table of bounded size, so the lookahead is bounded by
-the longest token and no text, however long, needs more memory than its tokens.
+on: the positions from which a longer token may still begin, and the last token at each.
+A step yields the last token at the new position.  Once no earlier position is open, the
+tokens up to here are certain; walking back from token to token gives them.  States are
+built when first reached, and the table of states has a bounded size.
 
 Decoding joins the tokens' bytes; ``Utf8Stream`` turns byte chunks of any cut into text.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -31,8 +31,12 @@ from trafficlens.sources.tables import read_table
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 150_000
+MAX_STATES = 400_000
 MAX_PIECES = 500_000
+#: After so many bytes of one piece, certain tokens are given out before its end.
+LONG_PIECE = 4096
+#: Texts handled at a time, so that their ids fit in little memory.
+ROWS = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,11 +58,12 @@ class Transducer:
         self.clear()
 
     def clear(self) -> None:
-        #: A state: for each open position, the bytes since it and the tokens before it.
-        self.states: list[tuple[tuple[bytes, tuple[bytes, ...]], ...]] = []
+        #: A state: for each open position, the bytes since it and the token before it.
+        self.states: list[tuple[tuple[bytes, bytes | None], ...]] = []
         self.numbers: dict[tuple, int] = {}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.start = self.number(((b"", ()),))
+        #: By state and byte: the next state, and the id and length of the last token there.
+        self.moves: dict[int, tuple[int, int, int]] = {}
+        self.start = self.number(((b"", None),))
 
     def number(self, state: tuple) -> int:
         if state not in self.numbers:
@@ -116,43 +121,39 @@ class Transducer:
                 if made_a < used_b and made_b < used_a)
         return self.pairs[pair]
 
-    def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The state after ``byte`` and the ids that are certain from here on."""
+    def move(self, state: int, byte: int) -> tuple[int, int, int]:
         ended, kept, last = None, [], bytes((byte,))
-        for since, tokens in self.states[state]:
+        for since, before in self.states[state]:
             since += last
-            if ended is None and since in self.ranks and self.may_follow(tokens[-1] if tokens else None, since):
-                ended = (*tokens, since)
+            if ended is None and since in self.ranks and self.may_follow(before, since):
+                ended = since
             if since in self.openings:
-                kept.append((since, tokens))
-        kept.append((b"", ended))
-        # the last agreed token stays, since the next one must be able to follow it
-        sure = min(len(tokens) for _, tokens in kept) - 1
-        while sure > 0 and any(tokens[:sure + 1] != ended[:sure + 1] for _, tokens in kept):
-            sure -= 1
-        if sure <= 0:
-            return self.number(tuple(kept)), ()
-        return (self.number(tuple([(since, tokens[sure:]) for since, tokens in kept])),
-                tuple([self.ranks[t] for t in ended[:sure]]))
+                kept.append((since, before))
+        return self.number((*kept, (b"", ended))), self.ranks[ended], len(ended)
 
     def encode(self, data: bytes) -> list[int]:
-        ids: list[int] = []
         if len(self.states) > self.max_states:
             self.clear()
+        ids: list[int] = []
+        path: list[tuple[int, int, int]] = []
         state, moves = self.start, self.moves
-        for byte in data:
-            key = state << 8 | byte
-            if key not in moves:
-                if len(self.states) > 2 * self.max_states:  # within one very long piece
-                    here = self.states[state]
-                    self.clear()
-                    moves, state = self.moves, self.number(here)
-                    key = state << 8 | byte
-                moves[key] = self.move(state, byte)
-            state, out = moves[key]
-            if out:
-                ids += out
-        return ids + [self.ranks[t] for t in self.states[state][-1][1]]
+        for at in range(0, len(data), LONG_PIECE):
+            for byte in data[at:at + LONG_PIECE]:
+                key = state << 8 | byte
+                step = moves.get(key)
+                if step is None:
+                    step = moves[key] = self.move(state, byte)
+                path.append(step)
+                state = step[0]
+            if len(self.states[state]) == 1 or at + LONG_PIECE >= len(data):
+                certain, i = [], len(path) - 1
+                while i >= 0:
+                    _, token, length = path[i]
+                    certain.append(token)
+                    i -= length
+                ids += certain[::-1]
+                path = []
+        return ids
 
 
 class Pieces(dict):
@@ -161,12 +162,12 @@ class Pieces(dict):
     def __init__(self, transducer: Transducer):
         self.transducer = transducer
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> Sequence[int]:
         ids = self.transducer.encode(piece.encode())
         if len(piece) < 64:
             if len(self) >= MAX_PIECES:
                 self.clear()
-            self[piece] = ids
+            self[piece] = ids = tuple(ids)  # the garbage collector passes over tuples of numbers
         return ids
 
 
@@ -199,6 +200,10 @@ def decode_stream(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]
     yield from filter(None, (stream.end(),))
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and ``ids`` (array of int), one row for each row of ``df``.
 
@@ -208,7 +213,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
 
     def encode(batches):
         pieces, split = pieces_of(table), regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
+        for batch in slices(batches):
             own = [np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(text or ""))), np.int32)
                    for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
@@ -224,10 +229,8 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id") -
     tokens = {rank: token for token, rank in ranks.items()}
 
     def decode(batches):
-        for batch in batches:
-            ends = batch.column(1).offsets.to_numpy()
-            ids = batch.column(1).values.to_numpy().tolist()
-            data = [b"".join(map(tokens.__getitem__, ids[a:b])) for a, b in zip(ends, ends[1:])]
+        for batch in slices(batches):
+            data = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())],
                                              names=[id_col, "ids", "decoded"])
 
