@@ -182,7 +182,7 @@ def shingle_sets(df: DataFrame) -> DataFrame:
 
 
 def split_buckets(members: DataFrame, classes: DataFrame, component: DataFrame) -> DataFrame:
-    """Likely pairs (``a``, ``b``) of one bucket that lie in different components."""
+    """Likely pairs (``a``, ``b``, ``matches``) of one bucket that lie in different components."""
     def compare(batches: Iterator[pa.RecordBatch]):
         for group in groups(batches, 3):
             here, i, j = (group.column(n)[0].as_py() for n in range(3))
@@ -194,19 +194,29 @@ def split_buckets(members: DataFrame, classes: DataFrame, component: DataFrame)
             a, b = np.nonzero(apart)
             if not len(a):
                 continue
-            left = likely(unpacked(group.column(7).combine_chunks(), np.uint8), a, b)
+            signature = unpacked(group.column(7).combine_chunks(), np.uint8)
+            left = likely(signature, a, b)
             a, b = a[left], b[left]
             if len(a):
                 bands = [np.sort(np.frombuffer(own, np.int64)) for own in group.column(8).to_pylist()]
                 new = shared_first(bands, a, b, here)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a[new]]), pa.array(ids[b[new]])], names=["a", "b"])
+                a, b = a[new], b[new]
+                matches = (signature[a] == signature[b]).sum(axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(matches)], names=["a", "b", "matches"])
 
     known = members.select("bucket", "id").join(component.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = known.groupBy("bucket").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
     rows = known.join(mixed.select("bucket"), "bucket").join(classes.select("id", "n", "signature", "bands"), "id")
     return chunk_pairs(rows, "bucket", CHUNK).select(
-        "bucket", "i", "j", "side", "id", "component", "n", "signature", "bands").mapInArrow(compare, "a long, b long")
+        "bucket", "i", "j", "side", "id", "component", "n", "signature", "bands").mapInArrow(compare, "a long, b long, matches long")
+
+
+def apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """The pairs whose ends lie in different components."""
+    of = lambda name: component.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
 
 
 def near_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -240,8 +250,12 @@ def near_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     in_bucket = fame.select("id").join(rows.where("digest is not null").select("id").distinct(), "id", "left_semi")
     sets = settled(shingle_sets(texts.join(in_bucket, "id", "left_semi")).dropDuplicates(["id"]), "minhash-sets")
     first = settled(verified(best, sets), "minhash-links")
-    more = settled(verified(split_buckets(members, classes, components(first)), sets), "minhash-links")
-    links = first.unionAll(more)
+    rest = settled(split_buckets(members, classes, components(first)), "minhash-pairs")
+    # the likeliest partner of each side first: most other pairs are then within one component
+    both = rest.unionAll(rest.select(F.col("b").alias("a"), F.col("a").alias("b"), "matches"))
+    best = both.groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", "best.b")
+    links = first.unionAll(settled(verified(best, sets), "minhash-links"))
+    links = links.unionAll(settled(verified(apart(rest, components(links)), sets), "minhash-links"))
     found = classes.select("digest", "id").join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
     return rows.select("id", "n", "digest").join(found, "digest", "left").select(
