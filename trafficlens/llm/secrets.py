@@ -27,7 +27,7 @@ PATTERNS = (
 #: Runs that may be keys; the lookbehind and ``++`` make the search visit a character once.
 RUN_KIND, RUN_HEAD, RUN_CHARACTER, RUN_LENGTH = "random", "(?<![A-Za-z0-9_+/-])", "[A-Za-z0-9_+/-]", 16
 #: Log-likelihood ratio, in nats, from which a run counts as random.
-LEAST_RATIO = 8.0
+LEAST_RATIO = 20.0
 CODES = 128
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -71,8 +71,8 @@ def runs(text: Column) -> Column:
 def train(df: DataFrame, text_col: str = "text") -> list[float]:
     """Log-likelihood ratios of character pairs, random over ordinary, by their codes.
 
-    All texts count.  Unseen pairs have one occurrence each, so without any sample a
-    random string is one whose characters are equally likely.
+    All texts count.  An ordinary pair that was never seen is as likely as its second
+    character alone.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = [F.regexp_extract_all(text, F.lit(f"{head}({character}{{{least},}})"), F.lit(1))
@@ -86,12 +86,18 @@ def train(df: DataFrame, text_col: str = "text") -> list[float]:
         .select("random", F.explode(pairs(run)).alias("pair"))
         .groupBy("random", "pair").count().collect())
     letters = [c for c in range(CODES) if chr(c).isalnum() or chr(c) in "_+/-"]
-    counts = {(bool(random), pair): n for random, pair, n in counted}
+    # one occurrence less for ordinary runs, so that no run vouches for itself
+    counts = {(bool(random), pair): n if random else n - 1 for random, pair, n in counted}
+    ordinary_letter = {b: 0.1 + sum(counts.get((False, a * CODES + b), 0) for a in letters) for b in letters}
+    all_letters = sum(ordinary_letter.values())
     ratios = [0.0] * CODES * CODES
     for a in letters:
-        seen = {kind: [counts.get((kind, a * CODES + b), 0) + 1 for b in letters] for kind in (True, False)}
-        for b, random, ordinary in zip(letters, seen[True], seen[False]):
-            ratios[a * CODES + b] = math.log(random / sum(seen[True])) - math.log(ordinary / sum(seen[False]))
+        random, ordinary = ({b: counts.get((kind, a * CODES + b), 0) for b in letters} for kind in (True, False))
+        for b in letters:
+            # half of all random strings draw from all characters alike, whatever alphabet the samples have
+            as_random = (1 / len(letters) + (random[b] + 1) / (sum(random.values()) + len(letters))) / 2
+            as_ordinary = (ordinary[b] + ordinary_letter[b] / all_letters) / (sum(ordinary.values()) + 1)
+            ratios[a * CODES + b] = math.log(as_random / as_ordinary)
     return ratios
 
 

@@ -55,7 +55,7 @@ class CapFilters:
         density = (1 - t**2) ** ((size - 3) / 2) if size > 1 else np.ones(len(t))
         density /= density.sum()
         beyond = np.cumsum(density[::-1])[::-1]
-        for least in np.arange(1.5, math.sqrt(size) - 0.1, 0.05):
+        for least in np.arange(min(1.5, math.sqrt(size) / 2), math.sqrt(size) - 0.1, 0.05):
             level = least / math.sqrt(size)
             # a like vector's projection, given the first one's
             needed = (level - cosine * t) / np.sqrt((1 - cosine**2) * (1 - t**2))
