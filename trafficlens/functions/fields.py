@@ -11,6 +11,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # File names written by a traffic source: Packets<epoch second opened>.
 FILE_OPENED_PATTERN = r"Packets([0-9]+)$"
 SIZE_LIMIT_KB = 10**12
+MAX_EPOCH_SECOND = (2**63 - 1) // 10**6
 
 
 def split_fields(value: Column | str) -> Column:
@@ -41,10 +42,9 @@ def parse_long(text: Column) -> Column:
 def file_opened_at(path: Column) -> Column:
     """The epoch second after ``Packets`` at the end of a landing path, as a timestamp."""
     digits = F.regexp_extract(path, FILE_OPENED_PATTERN, 1)
-    return F.when(
-        (F.length(digits) > 0) & (F.length(digits) <= 12),
-        F.timestamp_seconds(digits.try_cast("bigint")),
-    )
+    seconds = digits.try_cast("bigint")
+    # later seconds don't fit a timestamp of microseconds
+    return F.when(seconds <= F.lit(MAX_EPOCH_SECOND), F.timestamp_seconds(seconds))
 
 
 def format_size(size: Column) -> Column:

@@ -53,10 +53,10 @@ def throughput_by_source(packets: DataFrame, caps: DataFrame) -> DataFrame:
 def running_volume(packets: DataFrame, budgets: DataFrame | None = None) -> DataFrame:
     """Running exact KB per sender and second, in a fixed row order.
 
-    Rows without a size are left out.  Only sender-seconds whose total
-    reaches the budget can flag a row, so the running sum (a sort per sender
-    and second) is taken only over those; the totals come from a cheap
-    partial aggregate.  ``budgets`` is ``(source_id, budget_kb)``; without it
+    Rows without a size are left out.  No running total exceeds the sum of the
+    positive sizes, so the running sum (a sort per sender and second) is taken
+    only where that sum reaches the budget; sums come from a cheap partial
+    aggregate.  ``budgets`` is ``(source_id, budget_kb)``; without it
     every sender has the default 512 KB.
     """
     sized = packets.where(F.col("size_kb").isNotNull()).withColumn("second_start", _second()).withColumn(
@@ -71,10 +71,11 @@ def running_volume(packets: DataFrame, budgets: DataFrame | None = None) -> Data
     key = ["source_id", "second_start"]
     totals = sized.groupBy(*key).agg(
         F.sum("units").alias("total_units"),
+        F.sum(F.greatest("units", F.lit(0))).alias("positive_units"),
         F.count("*").alias("packets"),
         F.first("budget_kb").alias("budget_kb"),
     )
-    reaching = totals.where(units_to_kb("total_units") >= F.col("budget_kb")).select(*key)
+    reaching = totals.where(units_to_kb("positive_units") >= F.col("budget_kb")).select(*key)
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in BUDGET_ORDER]).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

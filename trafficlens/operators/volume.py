@@ -150,7 +150,9 @@ def active_keys(volumes: DataFrame) -> DataFrame:
 
 
 def second_panes(stacked: DataFrame, group_cols: Sequence[str] = ("dimension",)) -> DataFrame:
-    """Micro-KB per whole second and key: ``(group_cols, key, ts, vol, packets)``.
+    """Micro-KB per whole second and key: ``(group_cols, key, ts, first_ts, vol, packets)``.
+
+    ``ts`` is the second's start, ``first_ts`` the time of its first packet.
 
     Every window of whole seconds can be rebuilt from these panes, so many
     window shapes can share one pass over the packets.
@@ -159,8 +161,8 @@ def second_panes(stacked: DataFrame, group_cols: Sequence[str] = ("dimension",))
     return (
         stacked.where(F.col("key").isNotNull() & F.col("size_kb").isNotNull())
         .groupBy(*g, "key", floor_micros(micros("ts"), MICROS).alias("sec_us"))
-        .agg(F.sum(size_units("size_kb")).alias("vol"), F.count("*").alias("packets"))
-        .select(*g, "key", F.timestamp_micros(F.col("sec_us")).alias("ts"), "vol", "packets")
+        .agg(F.sum(size_units("size_kb")).alias("vol"), F.count("*").alias("packets"), F.min("ts").alias("first_ts"))
+        .select(*g, "key", F.timestamp_micros(F.col("sec_us")).alias("ts"), "first_ts", "vol", "packets")
     )
 
 

@@ -134,14 +134,15 @@ HISTORY_COLUMNS = [f.name for f in PACKET_LOG_SCHEMA.fields]
 
 def partition_history(packets: DataFrame, path: str) -> None:
     """Write every row into a table partitioned by UTC day and hour of ts,
-    replacing the table; rows are clustered by partition first so each task
-    writes few files."""
-    day = F.to_date(F.col("ts"))
-    hour = F.hour(F.col("ts"))
+    replacing the table, whatever the session's time zone is.  Rows are clustered
+    by partition first, and large partitions are split over several tasks."""
+    hours = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+    hour = F.pmod(hours, F.lit(24)).cast("int")
     (
         packets.withColumn("day", day)
         .withColumn("hour", hour)
-        .repartition("day", "hour")
+        .hint("rebalance", "day", "hour")
         .write.mode("overwrite")
         .partitionBy("day", "hour")
         .parquet(path)

@@ -12,7 +12,7 @@ from trafficlens.operators.volume import windowed_volume
 from trafficlens.operators import detect
 from trafficlens.schema import RESULT_SCHEMA
 from trafficlens.session import store_path
-from trafficlens.sources.results import read_back, replace_table, write_results as publish_results
+from trafficlens.sources.results import newest_version, publish_version, read_back, replace_table
 from trafficlens.sources.tables import read_table
 
 VALIDATION_COLUMNS = [
@@ -38,23 +38,23 @@ def evaluate_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def standing_rules_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid rule answered over the time it was registered; the answers are
-    written to a results table partitioned by rule and read back, and the
-    rejected rules to a table of their own."""
+    published as a new version of the results table and read back, and the
+    rejected rules written to a table of their own."""
     packets, rules = _inputs(spark, folder)
     root = store_path(spark, "standing_rules_batch", folder)
     rejected = R.validate_rules(rules).where(~F.col("valid")).select("rule_id", "reject_reason", "label")
     replace_table(rejected, f"{root}/rejected_rules")
-    publish_results(R.replay_rules(packets, rules), f"{root}/results")
-    return read_back(spark, f"{root}/results", RESULT_SCHEMA, RESULT_COLUMNS)
+    publish_version(R.replay_rules(packets, rules), f"{root}/results")
+    return read_back(spark, newest_version(spark, f"{root}/results"), RESULT_SCHEMA, RESULT_COLUMNS)
 
 
 def write_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Answers of evaluate_rules published to a results table and read back;
-    a rerun replaces each rule's partition rather than adding to it."""
+    """Answers of evaluate_rules published as a new version of the results table,
+    which replaces the last one for readers, and read back."""
     packets, rules = _inputs(spark, folder)
     path = store_path(spark, "rule_results", folder) + "/results"
-    publish_results(R.evaluate_rules(packets, rules), path)
-    return read_back(spark, path, RESULT_SCHEMA, RESULT_COLUMNS)
+    publish_version(R.evaluate_rules(packets, rules), path)
+    return read_back(spark, newest_version(spark, path), RESULT_SCHEMA, RESULT_COLUMNS)
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
