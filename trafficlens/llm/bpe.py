@@ -31,8 +31,8 @@ from trafficlens.sources.tables import read_table
 
 #: Splits a text into the pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 400_000
-MAX_PIECES = 500_000
+MAX_STATES = 150_000
+MAX_PIECES = 250_000
 #: After so many bytes of one piece, certain tokens are given out before its end.
 LONG_PIECE = 4096
 #: Texts handled at a time, so that their ids fit in little memory.
@@ -111,7 +111,7 @@ class Transducer:
             return True
         pair = (before, token)
         if pair not in self.pairs:
-            if len(self.pairs) >= 4 * self.max_states:
+            if len(self.pairs) >= 2 * self.max_states:
                 self.pairs.clear()
             ranks, none = self.ranks, len(self.ranks)
             # two neighbours are joined if both exist by then and neither is joined elsewhere first
