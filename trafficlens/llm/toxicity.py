@@ -144,7 +144,8 @@ def fit(texts: list[str], toxic: list[bool], class_weight: tuple[float, float] =
     ``class_weight`` says how many texts a clean and a toxic one stand for.
     """
     rng = np.random.default_rng(seed)
-    bags = [{word for word in map(letters, set(tokens(text))) if len(word) > 1} for text in texts]
+    one: dict[str, str] = {}  # equal words of all texts share their memory
+    bags = [{one.setdefault(word, word) for word in map(letters, set(tokens(text))) if len(word) > 1} for text in texts]
     first = {}  # near copies share their least hashes and count once
     for i, bag in enumerate(bags):
         first.setdefault((toxic[i], *sorted(crc32(word.encode()) for word in bag)[:2]), i)
