@@ -223,7 +223,9 @@ def toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_c
             if len(margins) > MAX_CACHED_WORDS:
                 margins = {}
             new = list(set().union(*bags).difference(margins))
-            margins.update(zip(new, word_margins([letters(token) for token in new], weights).tolist()))
+            # many tokens differ in punctuation only
+            words, at = np.unique(np.array([letters(token) for token in new], object), return_inverse=True)
+            margins.update(zip(new, word_margins(words.tolist(), weights)[at].tolist()))
             worst = [max(bag, key=lambda token: (margins[token], token), default=None) for bag in bags]
             top = np.array([-1.0 if token is None or not letters(token) else margins[token] for token in worst])
             chance = 1 / (1 + np.exp(-np.clip(model.slope * top + model.offset, -30, 30)))
