@@ -7,7 +7,8 @@ the matches so far, is below a set miss probability.  Survivors are verified on
 
 Large groups of near copies need no comparison of all pairs: each document is first
 verified against the best-connected one of its buckets.  Only documents of a bucket that
-are still in different components after that are compared with each other.
+are still in different components after that are compared with each other, by blocks: a
+block's full sets meet in one task, and only links leave it.
 """
 
 from __future__ import annotations
@@ -151,18 +152,20 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .mapInArrow(keep, "a long, b long, matches long"))
 
 
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets are as similar as documents to be linked."""
+    if 100 * min(len(a), len(b)) < LEAST_PERCENT * max(len(a), len(b)):
+        return False
+    shared = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+    return 100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared)
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            kept = []
-            for row, (a, b) in enumerate(zip(batch.column(2), batch.column(3))):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                if 100 * min(len(a), len(b)) >= LEAST_PERCENT * max(len(a), len(b)):
-                    place = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                    shared = int((a[place] == b).sum())
-                    if 100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared):
-                        kept.append(row)
+            kept = [row for row, both in enumerate(zip(batch.column(2), batch.column(3)))
+                    if similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in both))]
             yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
@@ -182,7 +185,11 @@ def shingle_sets(df: DataFrame) -> DataFrame:
 
 
 def split_buckets(members: DataFrame, classes: DataFrame, component: DataFrame) -> DataFrame:
-    """Likely pairs (``a``, ``b``, ``matches``) of one bucket that lie in different components."""
+    """Likely pairs of one bucket that lie in different components, by blocks.
+
+    A block (``bucket``, ``i``, ``j``) has one row for each document of its pairs: ``id``,
+    ``component`` and ``partners``, the other ends of the pairs listed with this document.
+    """
     def compare(batches: Iterator[pa.RecordBatch]):
         for group in groups(batches, 3):
             here, i, j = (group.column(n)[0].as_py() for n in range(3))
@@ -194,29 +201,55 @@ def split_buckets(members: DataFrame, classes: DataFrame, component: DataFrame)
             a, b = np.nonzero(apart)
             if not len(a):
                 continue
-            signature = unpacked(group.column(7).combine_chunks(), np.uint8)
-            left = likely(signature, a, b)
+            left = likely(unpacked(group.column(7).combine_chunks(), np.uint8), a, b)
             a, b = a[left], b[left]
             if len(a):
                 bands = [np.sort(np.frombuffer(own, np.int64)) for own in group.column(8).to_pylist()]
                 new = shared_first(bands, a, b, here)
                 a, b = a[new], b[new]
-                matches = (signature[a] == signature[b]).sum(axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(matches)], names=["a", "b", "matches"])
+                rows = np.unique(np.concatenate([a, b]))
+                starts = np.append(np.searchsorted(a, rows), len(a)).astype(np.int32)  # a is in order
+                yield pa.RecordBatch.from_arrays(
+                    [*(group.column(k).combine_chunks().take(pa.array(rows)) for k in (0, 1, 2, 4, 5)),
+                     pa.ListArray.from_arrays(pa.array(starts), pa.array(ids[b]))],
+                    names=["bucket", "i", "j", "id", "component", "partners"])
 
     known = members.select("bucket", "id").join(component.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = known.groupBy("bucket").agg(F.min("component").alias("p"), F.max("component").alias("q")).where("p <> q")
     rows = known.join(mixed.select("bucket"), "bucket").join(classes.select("id", "n", "signature", "bands"), "id")
     return chunk_pairs(rows, "bucket", CHUNK).select(
-        "bucket", "i", "j", "side", "id", "component", "n", "signature", "bands").mapInArrow(compare, "a long, b long, matches long")
+        "bucket", "i", "j", "side", "id", "component", "n", "signature", "bands").mapInArrow(
+            compare, "bucket long, i int, j int, id long, component long, partners array<long>")
+
+
+def links_within(blocks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join the components of each block, verified on full sets.
+
+    Every pair of a block is verified, unless links found before it already join its ends.
+    """
+    def check(batches: Iterator[pa.RecordBatch]):
+        for group in groups(batches, 3):
+            ids, part, partners = (group.column(k).to_pylist() for k in (3, 4, 5))
+            full = [np.frombuffer(own, np.uint64) for own in group.column(6).to_pylist()]
+            row_of, joined, found = {own: row for row, own in enumerate(ids)}, {}, []
+
+            def whole(component: int) -> int:
+                while component in joined:
+                    component = joined[component]
+                return component
 
+            for a, others in enumerate(partners):
+                for b in map(row_of.__getitem__, others):
+                    p, q = whole(part[a]), whole(part[b])
+                    if p != q and similar(full[a], full[b]):
+                        joined[p] = q
+                        found.append((ids[a], ids[b]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in zip(*found)], names=["a", "b"])
 
-def apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different components."""
-    of = lambda name: component.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-    return (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    return (blocks.join(sets, "id").select("bucket", "i", "j", "id", "component", "partners", "shingles")
+            .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(check, "a long, b long"))
 
 
 def near_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -250,12 +283,8 @@ def near_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     in_bucket = fame.select("id").join(rows.where("digest is not null").select("id").distinct(), "id", "left_semi")
     sets = settled(shingle_sets(texts.join(in_bucket, "id", "left_semi")).dropDuplicates(["id"]), "minhash-sets")
     first = settled(verified(best, sets), "minhash-links")
-    rest = settled(split_buckets(members, classes, components(first)), "minhash-pairs")
-    # the likeliest partner of each side first: most other pairs are then within one component
-    both = rest.unionAll(rest.select(F.col("b").alias("a"), F.col("a").alias("b"), "matches"))
-    best = both.groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", "best.b")
-    links = first.unionAll(settled(verified(best, sets), "minhash-links"))
-    links = links.unionAll(settled(verified(apart(rest, components(links)), sets), "minhash-links"))
+    blocks = settled(split_buckets(members, classes, components(first)), "minhash-blocks")
+    links = first.unionAll(settled(links_within(blocks, sets), "minhash-links"))
     found = classes.select("digest", "id").join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
     return rows.select("id", "n", "digest").join(found, "digest", "left").select(
