@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -37,6 +37,7 @@ MAX_PIECES = 250_000
 LONG_PIECE = 4096
 #: Texts handled at a time, so that their ids fit in little memory.
 ROWS = 200
+DECODED = "ids array<int>, decoded binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -204,14 +205,14 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
 
 
-def encode_texts(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``ids`` (array of int), one row for each row of ``df``.
+Batches = Iterator[pa.RecordBatch]
 
-    Texts are encoded whole, without special tokens; a null or empty text has no ids.
-    """
+
+def encoder(ranks: dict[bytes, int], id_col: str) -> Callable[[Batches], Batches]:
+    """Turns batches of an id and a text into batches of ``id_col`` and ``ids``."""
     table = frozenset(ranks.items())
 
-    def encode(batches):
+    def encode(batches: Batches) -> Batches:
         pieces, split = pieces_of(table), regex.compile(SPLIT_PATTERN).findall
         for batch in slices(batches):
             own = [np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(text or ""))), np.int32)
@@ -220,23 +221,43 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *own])))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=[id_col, "ids"])
 
-    source = df.select(id_col, text_col)
-    return source.mapInArrow(encode, f"`{id_col}` {source.schema[0].dataType.simpleString()}, ids array<int>")
+    return encode
 
 
-def decode_ids(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id") -> DataFrame:
-    """``df`` of ``encode_texts`` with ``decoded``, the bytes that the ids stand for."""
+def decoder(ranks: dict[bytes, int], id_col: str) -> Callable[[Batches], Batches]:
+    """Adds ``decoded`` to batches of ``id_col`` and ``ids``."""
     tokens = {rank: token for token, rank in ranks.items()}
 
-    def decode(batches):
+    def decode(batches: Batches) -> Batches:
         for batch in slices(batches):
             data = [b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())],
                                              names=[id_col, "ids", "decoded"])
 
+    return decode
+
+
+def encode_texts(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``ids`` (array of int), one row for each row of ``df``.
+
+    Texts are encoded whole, without special tokens; a null or empty text has no ids.
+    """
+    source = df.select(id_col, text_col)
+    return source.mapInArrow(encoder(ranks, id_col), f"`{id_col}` {source.schema[0].dataType.simpleString()}, ids array<int>")
+
+
+def decode_ids(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id") -> DataFrame:
+    """``df`` of ``encode_texts`` with ``decoded``, the bytes that the ids stand for."""
     source = df.select(id_col, "ids")
-    return source.mapInArrow(
-        decode, f"`{id_col}` {source.schema[0].dataType.simpleString()}, ids array<int>, decoded binary")
+    return source.mapInArrow(decoder(ranks, id_col), f"`{id_col}` {source.schema[0].dataType.simpleString()}, {DECODED}")
+
+
+def round_trip(df: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, with one Python worker for each task instead of two."""
+    encode, decode = encoder(ranks, id_col), decoder(ranks, id_col)
+    source = df.select(id_col, text_col)
+    return source.mapInArrow(lambda batches: decode(encode(batches)),
+                             f"`{id_col}` {source.schema[0].dataType.simpleString()}, {DECODED}")
 
 
 def vocabulary(folder: str | None = None) -> dict[bytes, int]:
@@ -247,7 +268,7 @@ def vocabulary(folder: str | None = None) -> dict[bytes, int]:
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count and the digests of its ids and of the bytes they decode to."""
     ranks = vocabulary()
-    coded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), ranks), ranks)
+    coded = round_trip(read_table(spark, sf_dir, "documents"), ranks)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
