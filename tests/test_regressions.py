@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.fields import file_opened_at
 from trafficlens.operators.budget import over_budget
+from trafficlens.operators.learn import seasonal_baseline, source_mix_features
 from trafficlens.operators.profiles import _cut_files
 from trafficlens.plans import history, landing, profiles, rules
 
@@ -89,3 +90,19 @@ def test_load_test_files_hold_their_lines(spark, scratch):
     assert profiles.write_load_test_files(lines, f"file://{scratch}/files") == 3
     found = {path[len(scratch):]: open(path, newline="").read() for path in glob.glob(f"{scratch}/files/*/*")}
     assert found == {"/files/src-1/1": "a\nb\r\n", "/files/src-1/2": "c\n", "/files/src-2/1": "d\n"}
+
+
+def test_a_spike_stands_out_from_the_same_hour_of_other_days(spark):
+    day = 24 * 3600 * 1000
+    sizes = [100, 102, 98, 900, 100]
+    rows = seasonal_baseline(packets(spark, [(i * day, "a", kb) for i, kb in enumerate(sizes)] + [(0, "new", 5)])).collect()
+    assert [row["volume_kb"] for row in rows if row["flagged"]] == [900.0]
+    spike = next(row for row in rows if row["flagged"])
+    assert abs(spike["baseline_kb"] - 100) < 1e-6 and abs(spike["baseline_sd_kb"] - 2**0.5) < 1e-6
+
+
+def test_rare_protocols_tell_senders_apart(spark):
+    df = packets(spark, [(i, "a", 5) for i in range(300)]).withColumn("source_id", F.col("packet_id") % 3)
+    rare = F.when(F.col("packet_id") == 0, "GRE").when(F.col("packet_id") == 1, "SCTP").otherwise("TCP")
+    features, names = source_mix_features(df.withColumn("protocol", rare))
+    assert features.select(*names).distinct().count() == 3

@@ -81,3 +81,17 @@ def test_monitor_stream_equals_batch(spark, scratch):
     # flushing again rewrites the same last batch and publishes nothing new
     again = jobs.finish(spark, f"{scratch}/store", 10, jobs.monitor_answer)
     assert again.count() == published
+
+
+def test_windows_open_at_a_finish_are_published_once_after_resuming(spark, scratch):
+    rows = landed_rows()
+    src, store = f"{scratch}/landing", f"{scratch}/store"
+    for files in (range(1, 5), range(6, 7), range(7, 9)):  # file 6 repeats a path, so its batch closes no window
+        stage(spark, rows, src, files)
+        jobs.run_to_end(jobs.stream_monitor(stream(spark, src), store, f"{scratch}/ck"))
+        got = jobs.finish(spark, store, 10, jobs.monitor_answer)
+        assert got.groupBy("window_start", "dimension", "key").count().where("count > 1").count() == 0
+    whole = f"{scratch}/whole"
+    jobs.run_to_end(jobs.stream_monitor(stream(spark, src), whole, f"{scratch}/ck2"))
+    want = jobs.finish(spark, whole, 10, jobs.monitor_answer)
+    assert sorted(got.drop("batch_id").collect()) == sorted(want.drop("batch_id").collect())

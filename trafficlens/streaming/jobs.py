@@ -248,19 +248,9 @@ def _publish_partials(spark, root, batch_id, low_us, high_us, answer) -> None:
 
 
 def finish_volume(spark: SparkSession, root: str, answer: Answer, delay_us: int) -> DataFrame | None:
-    """Close every window still open once the input is drained."""
-    log = P.read_or_none(spark, f"{root}/progress")
-    if log is None:
-        return None
-    last = log.agg(F.max("batch_id")).first()[0]
-    flushed = log.where((F.col("batch_id") == last) & F.col("flush")).count() > 0
-    flush_id = last if flushed else last + 1
-    before = P.progress(spark, root, before=flush_id)
-    partials = P.read_or_none(spark, f"{root}/partials")
-    if partials is not None and before is not None:
-        out = answer(partials.where(micros("window_end") > F.lit(before - delay_us)))
-        P.write_batch(out, f"{root}/results", flush_id)
-    P.write_batch(
-        spark.createDataFrame([(before, True)], "max_us BIGINT, flush BOOLEAN"), f"{root}/progress", flush_id
-    )
+    """Answer every window still open once the input is drained, then return all rows."""
+    high, partials = P.progress(spark, root), P.read_or_none(spark, f"{root}/partials")
+    if high is not None and partials is not None:
+        out = answer(partials.where(micros("window_end") > F.lit(high - delay_us)))
+        P.write_batch(out, f"{root}/open", P.last_batch(spark, root))
     return P.results(spark, root)

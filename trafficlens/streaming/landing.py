@@ -41,22 +41,26 @@ def ingest_batch(batch: DataFrame, root: str, batch_id: int, keep_files: bool =
     Partitions are written in the order packets, quarantine, file log; a
     retried batch rewrites all three.  Intermediate results are persisted for
     reuse within the batch; if an executor is lost they are recomputed from
-    the batch's source files.  Callers unpersist the returned frame.
+    the batch's source files.
     """
     files = new_files(batch, root, batch_id).persist()
     lines = batch.join(files.select("file_id"), "file_id", "left_semi")
     parsed = parse_packets(lines).persist()
-    write_batch(parsed.where(F.col("reject_reason").isNull()).select(PACKET_COLUMNS), f"{root}/packets", batch_id)
+    packets = parsed.where(F.col("reject_reason").isNull()).select(PACKET_COLUMNS)
+    write_batch(packets, f"{root}/packets", batch_id)
     write_batch(parsed.where(F.col("reject_reason").isNotNull()).select(QUARANTINE_COLUMNS), f"{root}/quarantine", batch_id)
     if keep_files:
         write_batch(files, f"{root}/files", batch_id)
-    return parsed.where(F.col("reject_reason").isNull()).select(PACKET_COLUMNS)
+    parsed.unpersist()
+    files.unpersist()
+    stored = batch.sparkSession.read.schema(packets.withColumn("batch_id", F.lit(0).cast("bigint")).schema)
+    return stored.parquet(f"{root}/packets").where(F.col("batch_id") == batch_id).select(PACKET_COLUMNS)
 
 
 def committed_packets(spark: SparkSession, root: str) -> DataFrame:
     """Packets of batches that recorded their files."""
     done = spark.read.parquet(f"{root}/files").select("batch_id").distinct()
-    return spark.read.parquet(f"{root}/packets").join(F.broadcast(done), "batch_id", "left_semi").select(PACKET_COLUMNS)
+    return spark.read.parquet(f"{root}/packets").join(done, "batch_id", "left_semi").select(PACKET_COLUMNS)
 
 
 def run_ingest(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True):

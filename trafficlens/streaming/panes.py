@@ -4,6 +4,7 @@ log and the published results."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ def progress(spark: SparkSession, root: str, before: int | None = None) -> int |
 
 
 def record_progress(spark: SparkSession, root: str, batch_id: int, max_us: int | None) -> None:
-    row = spark.createDataFrame([(max_us, False)], "max_us BIGINT, flush BOOLEAN")
+    row = spark.createDataFrame([(max_us,)], "max_us BIGINT")
     write_batch(row, f"{root}/progress", batch_id)
 
 
@@ -67,6 +68,7 @@ def publish_closed(
     high_us: int | None,
     horizon_s: int,
     answer: Callable[[DataFrame], DataFrame],
+    table: str = "results",
 ) -> None:
     """Publish windows ending in ``(low_us, high_us]`` (``None`` = unbounded).
 
@@ -88,35 +90,36 @@ def publish_closed(
         out = out.where(end > F.lit(low_us))
     if high_us is not None:
         out = out.where(end <= F.lit(high_us))
-    write_batch(out, f"{root}/results", batch_id)
+    write_batch(out, f"{root}/{table}", batch_id)
 
 
-def flush(spark: SparkSession, root: str, horizon_s: int, answer: Callable[[DataFrame], DataFrame]) -> None:
-    """After a finite input is drained, publish every window still open as one
-    last batch; running it again rewrites the same partition."""
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    """The latest batch in the progress log."""
     log = read_or_none(spark, f"{root}/progress")
-    if log is None:
-        return
-    last = log.agg(F.max("batch_id")).first()[0]
-    high = progress(spark, root)
-    flush_id = last + 1 if not _is_flush(spark, root, last) else last
-    low = progress(spark, root, before=flush_id)
-    if high is None:
-        return
-    publish_closed(spark, root, flush_id, low, None, horizon_s, answer)
-    write_batch(spark.createDataFrame([(high, True)], "max_us BIGINT, flush BOOLEAN"), f"{root}/progress", flush_id)
+    return None if log is None else log.agg(F.max("batch_id")).first()[0]
 
 
-def _is_flush(spark: SparkSession, root: str, batch_id: int) -> bool:
-    log = spark.read.parquet(f"{root}/progress")
-    row = log.where(F.col("batch_id") == batch_id).select("flush").first()
-    return bool(row and row[0])
+def flush(spark: SparkSession, root: str, horizon_s: int, answer: Callable[[DataFrame], DataFrame]) -> None:
+    """After a finite input is drained, answer every window that is still open.
+
+    These rows are kept apart from the published ones, under the last batch.  If the
+    stream resumes, they no longer count, and later batches publish their windows whole.
+    """
+    high = progress(spark, root)
+    if high is not None:
+        publish_closed(spark, root, last_batch(spark, root), high, None, horizon_s, answer, table="open")
 
 
 def results(spark: SparkSession, root: str) -> DataFrame | None:
-    """Published rows of batches recorded in the progress log."""
-    res = read_or_none(spark, f"{root}/results")
+    """Published rows of batches recorded in the progress log, and those of the last flush
+    if no batch came after it."""
     done = read_or_none(spark, f"{root}/progress")
-    if res is None or done is None:
+    if done is None:
         return None
-    return res.join(F.broadcast(done.select("batch_id").distinct()), "batch_id", "left_semi")
+    closed, still_open = (read_or_none(spark, f"{root}/{table}") for table in ("results", "open"))
+    if closed is not None:
+        closed = closed.join(done.select("batch_id").distinct(), "batch_id", "left_semi")
+    if still_open is not None:
+        still_open = still_open.where(F.col("batch_id") == last_batch(spark, root))
+    found = [part for part in (closed, still_open) if part is not None]
+    return reduce(DataFrame.unionByName, found) if found else None
