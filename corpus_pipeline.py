@@ -33,9 +33,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    kept = minhash.near_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keeps the row with the smallest id of each group of near duplicates.
+
+    Every row counts as a document of its own, also where rows share an id.  Rows without
+    an id are compared with nothing and stay.
+    """
+    rows = settled(docs.select(*COLUMNS, F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id()).alias("row")),
+                   "document-rows")
+    found = minhash.near_documents(rows, "row").select("row", "component_id").where("row is not null")
+    kept = (found.join(rows.select("row", "doc_id"), "row").groupBy("component_id")
+            .agg(F.min(F.struct("doc_id", "row")).alias("least")).select("least.row"))
+    return rows.join(kept, "row", "left_semi").unionByName(rows.where("row is null")).select(*COLUMNS)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +54,8 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources have their target weights."""
-    times = mixing.mix(docs).where("times > 0").select("doc_id", "times")
-    return (docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS))
+    mixed = mixing.mix(docs, further=("text", "lang", "source", "n_chars")).where("times > 0")
+    return mixed.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

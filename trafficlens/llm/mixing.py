@@ -72,21 +72,27 @@ def fitted(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
 
 
 def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_TIMES, seed: int = 0) -> DataFrame:
+        weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST_TIMES, seed: int = 0,
+        further: tuple[str, ...] = ()) -> DataFrame:
     """``id_col``, ``size``, ``source_size``, ``target``, ``times``: one row for each row of ``df``.
 
+    The row's own ``further`` columns follow, so that rows without an id, or with the id of
+    another row, need no join to find their text.
+
     Sizes are words; ``share`` times all words is the budget.  Sources take ``weights`` in
     turn, by code point with the null source last, and are taken to be few enough to list.
     ``times`` says how often the mix holds the document, which never depends on the order
     of rows.  A null text has size 0.
     """
     draw = F.xxhash64(F.lit(seed), F.col(id_col))
+    own = [f"own_{name}" for name in further]
     sized = settled(df.select(
         F.col(id_col).alias("id"),
         # null and any name as one kind of key
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("key"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        draw.alias("draw"), F.shiftright(draw, 56).cast("int").alias("part")), "mix-sizes")
+        draw.alias("draw"), F.shiftright(draw, 56).cast("int").alias("part"),
+        *(F.col(name).alias(alias) for name, alias in zip(further, own))), "mix-sizes")
     parts = settled(sized.groupBy("key", "size", "part").count(), "mix-lengths")
     found = {row[0]: row[1] for row in parts.groupBy("key").agg(F.sum(F.col("size") * F.col("count"))).collect()}
     keys = sorted(found, key=lambda key: (key == "", key))
@@ -106,11 +112,12 @@ def mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_co
     before = Window.partitionBy("key", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     of_part = parts.withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).join(quota, ["key", "size"]).select(
         "key", "size", "part", (F.col("quota") - F.col("before")).alias("left"))
-    place = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy("draw", "id"))
+    place = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy("draw", "id", *own))
     return (
         sized.withColumn("place", place).join(of_part, ["key", "size", "part"]).join(F.broadcast(plan), "key")
         .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                (F.col("whole") + (F.col("place") <= F.col("left")).cast("int")).alias("times")))
+                (F.col("whole") + (F.col("place") <= F.col("left")).cast("int")).alias("times"),
+                *(F.col(alias).alias(name) for name, alias in zip(further, own))))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
