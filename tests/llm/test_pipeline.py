@@ -23,6 +23,14 @@ def test_one_row_of_each_group_stays_and_rows_without_an_id_stay(spark):
         [(3, words("a")), (4, words("b")), (4, words("c")), (None, words("d")), (None, words("e"))])
 
 
+def test_texts_that_differ_in_scattered_words_both_stay(spark):
+    """Of 100 words 5 differ: similarity 0.82 by two-word shingles, 0.59 by five-word ones."""
+    one = words("a", 100).split()
+    other = ["new" if n % 20 == 10 else word for n, word in enumerate(one)]
+    found = corpus_pipeline.drop_near_duplicates(spark, table(spark, [(1, " ".join(one), "s"), (2, " ".join(other), "s")]), "")
+    assert sorted(row["doc_id"] for row in found.collect()) == [1, 2]
+
+
 def test_mix_repeats_each_row_by_its_own_times(spark):
     """One source, 1.5 times its words: repeated rows and rows without an id count once each."""
     rows = [(1, words("a", 10), "s")] * 20 + [(None, words(f"n{k}", 10), "s") for k in range(20)]

@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash bands and sequential Bayesian verification.
 
-Documents are sets of two-word shingles.  Sets that agree in all rows of some band of
+Documents are sets of shingles, runs of a few words.  Sets that agree in all rows of some band of
 their MinHash signatures are candidates.  Their signatures are compared batch by batch;
 a pair is dropped as soon as the chance that its similarity reaches the threshold, given
 the matches so far, is below a set miss probability.  Survivors are verified on full sets.
@@ -29,6 +29,8 @@ from trafficlens.llm.components import components
 from trafficlens.llm.tables import settled
 from trafficlens.sources.tables import read_table
 
+#: Words of a shingle, unless said otherwise.
+SHINGLE_WORDS = 5
 #: Similarity from which documents are linked, in percent.
 LEAST_PERCENT = 80
 #: A pair at the threshold shares no band with probability (1 - 0.8**7)**36, 0.0002.
@@ -51,12 +53,14 @@ class WordHashes(dict):
         return found
 
 
-def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct two-word shingles; one word alone is one shingle."""
+def shingles(text: str | None, hashes: WordHashes, size: int) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles of ``size`` words; a shorter text is one shingle."""
     words = (text or "").encode().translate(LOWER).split()
     found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    if len(found) > 1:
-        found = found[:-1] * MIX + (found[1:] ^ found[1:] >> np.uint64(31))
+    later, count = found ^ found >> np.uint64(31), max(len(found) - size + 1, 1)
+    found = found[:count]
+    for n in range(1, min(size, len(words))):
+        found = found * MIX + later[n:n + count]
     found ^= found >> np.uint64(29)
     return np.unique(found * MIX)
 
@@ -77,7 +81,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(1)).astype(np.int64)
 
 
-def described(df: DataFrame) -> DataFrame:
+def described(df: DataFrame, size: int) -> DataFrame:
     """For each (id, text): set size, a digest that equal sets share, band keys and signature.
 
     An empty set has neither digest nor bands.
@@ -87,7 +91,7 @@ def described(df: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)
-                sets = [shingles(text, hashes) for text in part.column(1).to_pylist()]
+                sets = [shingles(text, hashes, size) for text in part.column(1).to_pylist()]
                 full = [own for own in sets if len(own)]
                 signature = signatures(full) if full else np.zeros((0, BANDS * ROWS), np.uint32)
                 rows = iter(zip(band_keys(signature), signature.astype(np.uint8)))
@@ -173,12 +177,12 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(check, "a long, b long"))
 
 
-def shingle_sets(df: DataFrame) -> DataFrame:
+def shingle_sets(df: DataFrame, size: int) -> DataFrame:
     """``id`` and ``shingles``, the sorted hashes of the set, for each (id, text)."""
     def hashed(batches: Iterator[pa.RecordBatch]):
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingles(text, hashes).tobytes() for text in batch.column(1).to_pylist()]
+            sets = [shingles(text, hashes, size).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     return df.mapInArrow(hashed, "id long, shingles binary")
@@ -252,15 +256,17 @@ def links_within(blocks: DataFrame, sets: DataFrame) -> DataFrame:
             .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(check, "a long, b long"))
 
 
-def near_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS) -> DataFrame:
     """``id_col``, ``n_shingles``, ``component_id``, ``kept``: one row for each row of ``df``.
 
+    Shingles have ``size`` words.  The longer they are, the fewer scattered changes leave
+    two texts near duplicates.
     The component is the smallest id that links reach, and that row is kept.  Documents
     without words, and rows without an id, link with nothing and are kept.  Rows that share
     an id count as one document.
     """
     texts = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = settled(described(texts), "minhash-rows")
+    rows = settled(described(texts, size), "minhash-rows")
     classes = settled(rows.where("digest is not null and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"),
         F.first("signature").alias("signature")), "minhash-classes")
@@ -281,7 +287,7 @@ def near_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     best = likely_pairs(pairs, classes).groupBy("a").agg(F.max(F.struct("matches", "b")).alias("best")).select("a", "best.b")
     # the same ids as in classes, with the text of one row each
     in_bucket = fame.select("id").join(rows.where("digest is not null").select("id").distinct(), "id", "left_semi")
-    sets = settled(shingle_sets(texts.join(in_bucket, "id", "left_semi")).dropDuplicates(["id"]), "minhash-sets")
+    sets = settled(shingle_sets(texts.join(in_bucket, "id", "left_semi"), size).dropDuplicates(["id"]), "minhash-sets")
     first = settled(verified(best, sets), "minhash-links")
     blocks = settled(split_buckets(members, classes, components(first)), "minhash-blocks")
     links = first.unionAll(settled(links_within(blocks, sets), "minhash-links"))
@@ -293,5 +299,5 @@ def near_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's near-duplicate component at a shingle similarity of 0.8."""
-    return near_documents(read_table(spark, sf_dir, "documents"))
+    """Every document's near-duplicate component at a similarity of 0.8 of two-word shingles."""
+    return near_documents(read_table(spark, sf_dir, "documents"), size=2)
