@@ -1,8 +1,9 @@
 """Finding license notices in text, with DataFrame functions only.
 
 Short phrases are looked up word by word.  Notices are found by an exact set-similarity
-join between text blocks (lines) and license templates: a block matches a template if it
-holds at least a given share of the template's distinct words.  Words are ordered by how
+join between text blocks and license templates: a block matches a template if it holds at
+least a given share of the template's distinct words.  Blocks are lines, and, since notices
+wrap, runs of as many words as the template has, across line breaks.  Words are ordered by how
 many documents hold them.  A block that lacks all of a template's rarest words, its
 prefix, can't match, so blocks and templates are joined on prefix words only; length and
 position in the order drop further pairs before the overlap is counted.
@@ -77,15 +78,24 @@ def texts(values: list[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def license_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  templates: dict[str, str] = TEMPLATES, share: float = LEAST_SHARE) -> DataFrame:
-    """``id_col``, ``line`` (from 0), ``label``, ``share``: every line that matches a template."""
-    order = word_order(df, text_col, templates)
+def prefix_words(order: list[str], templates: dict[str, str], share: float) -> list[tuple[str, str, int, int, list[str]]]:
+    """Each template's prefix: word, label, place, words needed, and the template's words in order."""
     prefixes = []
     for label, text in templates.items():
         own = sorted(set(re.findall(WORD, text.lower())), key=order.index)
         least = math.ceil(round(share * len(own), 9))
         prefixes += [(word, label, i, least, own) for i, word in enumerate(own[:len(own) - least + 1])]
+    return prefixes
+
+
+def license_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: dict[str, str] = TEMPLATES,
+                  share: float = LEAST_SHARE, order: list[str] | None = None) -> DataFrame:
+    """``id_col``, ``line`` (from 0), ``label``, ``share``: every line that matches a template.
+
+    ``order`` is the templates' ``word_order``, if it is known already.
+    """
+    order = order or word_order(df, text_col, templates)
+    prefixes = prefix_words(order, templates, share)
     index = df.sparkSession.createDataFrame(
         prefixes, "word string, label string, place int, least int, template array<string>")
     rare = "|".join(sorted({word for word, *_ in prefixes}))
@@ -108,14 +118,49 @@ def license_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .select(id_col, "line", "label", (F.size(common) / F.size("template")).alias("share")))
 
 
+def license_runs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: dict[str, str] = TEMPLATES,
+                 share: float = LEAST_SHARE, order: list[str] | None = None) -> DataFrame:
+    """``id_col``, ``word`` (from 0), ``label``, ``share``: every prefix word in a run that matches its template.
+
+    Runs have as many words as the template and may span lines; ``share`` is that of the
+    best run around the word.
+    """
+    order = order or word_order(df, text_col, templates)
+    lengths = {label: len(re.findall(WORD, text.lower())) for label, text in templates.items()}
+    prefixes = [(word, label, least, own, lengths[label]) for word, label, _, least, own in prefix_words(order, templates, share)]
+    index = df.sparkSession.createDataFrame(
+        prefixes, "prefix string, label string, least int, template array<string>, length int")
+    rare, most = sorted({word for word, *_ in prefixes}), max(lengths.values())
+
+    def surroundings(word_list: Column) -> Column:
+        places = F.filter(F.transform(word_list, lambda word, i: F.struct(word.alias("prefix"), i.alias("word"))),
+                          lambda place: place["prefix"].isin(rare))
+        first = lambda place: F.greatest(place["word"] - most + 1, F.lit(0))
+        return F.transform(places, lambda place: F.struct(
+            place["prefix"].alias("prefix"), place["word"].alias("word"), (place["word"] - first(place)).alias("at"),
+            F.slice(word_list, first(place) + 1, F.lit(2 * most - 1)).alias("around")))
+
+    held = lambda block: F.size(F.array_intersect(block, "template"))
+    best = F.array_max(F.transform(F.sequence(F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), "at"),
+                                   lambda start: held(F.slice("around", start + 1, F.col("length")))))
+    return (
+        df.where(F.col(text_col).rlike(f"(?i){'|'.join(rare)}"))
+        .select(F.col(id_col), F.explode(bound(words(F.lower(text_col)), surroundings)).alias("place"))
+        .select(id_col, "place.*").join(F.broadcast(index), "prefix")
+        .where((held("around") >= F.col("least")) & (best >= F.col("least")))
+        .select(id_col, "word", "label", (best / F.size("template")).alias("share")))
+
+
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's license phrases by word place, and all its license labels.
 
-    ``score`` is the largest share of a template that one line holds, and 1 where a phrase
-    stands.  Rows that share an id share the labels of their notices.
+    ``score`` is the largest share of a template that one line or run of words holds, and 1
+    where a phrase stands.  Rows that share an id share the labels of their notices.
     """
     documents = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    notices = license_lines(documents).groupBy("doc_id").agg(
+    order = word_order(documents, "text", TEMPLATES)
+    matches = [find(documents, order=order).select("doc_id", "label", "share") for find in (license_lines, license_runs)]
+    notices = matches[0].unionAll(matches[1]).groupBy("doc_id").agg(
         F.collect_set("label").alias("notices"), F.max("share").alias("share"))
     # only texts with the word need their list of words; the others' words are counted
     listed = F.when(F.col("text").rlike("(?i)license"), words(F.lower("text"))).otherwise(F.array().cast("array<string>"))
