@@ -1,11 +1,7 @@
 """Structured Streaming jobs.
 
-Streams read files as they arrive and do their work in ``foreachBatch``.
-Every table a batch writes is partitioned by the batch id and replaced as a
-whole, so a batch that Spark retries after a failure rewrites exactly its own
-output; a restart resumes from the checkpoint.  Window state lives in a pane
-table (sums per second and key), and a window is published once the arrival
-time has passed its end, the same rule as an append-mode watermark.  When a
-finite input is drained, :func:`trafficlens.streaming.panes.flush` publishes
-the windows that are still open.
+:mod:`landing` takes landed files into a packet table, each path once.  :mod:`windows` sums
+streams of packets and words per window in Spark's own state, which a watermark frees.
+:mod:`answers` puts questions to the seconds that the watermark has closed, and :mod:`live`
+runs the whole monitor on a folder of text files.  All resume from their checkpoints.
 """
