@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,3 +41,14 @@ def store_path(spark: SparkSession, name: str, source_dir: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/trafficlens/{name}-{tag}"
+
+
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Later steps start from stored rows, so a lost executor costs its own tasks only.
+    Results are lazy and may still read the table, so it stays until that folder is cleared.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/trafficlens/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
