@@ -93,7 +93,7 @@ def test_touching_windows_are_one_incident_with_all_its_traffic(spark):
     rows = [(rng.choice([rng.randrange(0, 100) / 2, midnight + rng.randrange(-20, 40) / 2]), rng.choice("ab"), "c", "a", rng.choice([None, 1, 2.5])) for _ in range(400)]
     rows += [(0, "a", "c", "TCP", 100), (20, "a", "c", "TCP", 1000), (20, "a", "c", "TCP", 1000)]
     got = {(r["rule_id"], r["key"], r["incident_start"]): (r["incident_end"], r["windows"], r["max_kb"], r["packets"], r["volume_kb"])
-           for r in incidents.rule_incidents(answers, rules, table(spark, rows)).collect()}
+           for r in incidents.incident_traffic(incidents.merge_answers(answers), rules, table(spark, rows)).collect()}
 
     def expected(key, start, end, n, most):
         kb = [kb for s, src, *_, kb in rows if src == key and start <= s < end and kb is not None]

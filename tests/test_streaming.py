@@ -151,6 +151,28 @@ def test_windows_open_at_a_stop_are_published_once_after_resuming(spark, scratch
     assert 0 < published.count() < got.count()
 
 
+@pytest.mark.parametrize("cuts", [(16,), (4, 5, 13, 16)])
+def test_late_files_count_in_the_windows_that_wait_for_them(spark, scratch, cuts):
+    """One rule that reports every address, against counting each packet by itself."""
+    rows = [(f, path, s, arrived - dt.timedelta(seconds=400 - 20 * f), n, value) for f, path, s, arrived, n, value in late_files()]
+    answer = A.rules_answer(rule_table(spark, [(1, "src_ip", "topk", 9.0, 20, 5, "all", 0, None)]), 60)
+    low = 0
+    for high in cuts:
+        packets = ingest(spark, rows, scratch, range(low + 1, high + 1))
+        seconds = A.second_sums(packets, "opened_at", closes_by="arrived_at")
+        run_to_end(A.run_answers(seconds, f"{scratch}/answered", answer, lag_s=60))
+        low = high
+    want = defaultdict(float)
+    for _, path, _, arrived, _, value in rows:
+        second = int(path.rpartition("Packets")[2]) - EPOCH
+        for start in range(second - second % 5 - 15, second + 1, 5):
+            if arrived < at(start + 20 + 60):
+                want[at(start), value.split()[2]] += float(value.split()[5])
+    got = A.answers_so_far(spark, f"{scratch}/answered", answer, 60).collect()
+    assert len(got) == len(want) and {(r["window_start"], r["key"]): r["volume_kb"] for r in got} == dict(want)
+    assert 0 < spark.read.parquet(f"{scratch}/answered/answers").count() < len(got)
+
+
 RULES = [
     # id, dimension, kind, param, window, slide, label, created, cancelled (seconds; made up)
     (1, "src_ip", "topk", 2.0, 4, 2, "from the start", -10, None),

@@ -50,12 +50,13 @@ def traffic_within(spans: DataFrame, packets: DataFrame) -> DataFrame:
     return spans.join(found, ["dimension", "key", "from_us", "to_us"])
 
 
-def rule_incidents(answers: DataFrame, rules: DataFrame, packets: DataFrame) -> DataFrame:
+def incident_traffic(merged: DataFrame, rules: DataFrame, packets: DataFrame) -> DataFrame:
     """Incidents with the traffic that their key sent meanwhile, answered windows or not.
 
-    ``rules`` gives each ``rule_id`` its ``dimension``.
+    ``merged`` comes from :func:`merge_answers` and is read twice; ``rules`` gives each
+    ``rule_id`` its ``dimension``.
     """
-    spans = merge_answers(answers).join(rules.select("rule_id", "dimension"), "rule_id").withColumns(
+    spans = merged.join(rules.select("rule_id", "dimension"), "rule_id").withColumns(
         {"from_us": micros("incident_start"), "to_us": micros("incident_end")})
     return traffic_within(spans, packets).select(
         "rule_id", "key", "incident_start", "incident_end", "windows", "max_kb", "packets", "volume_kb")

@@ -61,6 +61,7 @@ def windowed_volume(
     time_col: str = "ts",
     measure: str = "size_kb",
     count_col: str | None = None,
+    ends_after: str | None = None,
 ) -> DataFrame:
     """Sum ``measure`` per key over windows of ``size_s`` sliding by ``slide_s``.
 
@@ -72,7 +73,9 @@ def windowed_volume(
     key or measure are ignored.  Output: ``group_cols``, ``window_start``,
     ``window_end``, ``key``, ``volume_units`` (exact micro-KB), ``volume_kb``
     (double) and ``packets``.  With ``active_only`` only keys whose sum is
-    above 0 are kept (the activity filter, applied after the sum).
+    above 0 are kept (the activity filter, applied after the sum).  A row counts
+    only in windows that end after its ``ends_after`` (micros), where that is given
+    and not null.
     """
     literal = isinstance(size_s, int) and isinstance(slide_s, int)
     if literal:
@@ -82,10 +85,15 @@ def windowed_volume(
     counted = F.col(count_col) if count_col else F.lit(1)
     units = F.col(measure) if count_col else size_units(measure)
     rows = keyed.where(F.col("key").isNotNull() & F.col(measure).isNotNull())
-    panes = rows.groupBy(*g, "key", floor_micros(micros(time_col), slide_us).alias("pane_us")).agg(
+    pane = floor_micros(micros(time_col), slide_us)
+    first = pane - size_us + slide_us
+    if ends_after:
+        first = F.greatest(first, floor_micros(F.col(ends_after) - size_us, slide_us) + slide_us)
+        rows = rows.where(first <= pane)
+    panes = rows.groupBy(*g, "key", pane.alias("pane_us"), *([first.alias("first_us")] if ends_after else [])).agg(
         F.sum(units).alias("vol"), F.sum(counted).cast("bigint").alias("packets")
     )
-    if literal and size_s == slide_s:
+    if literal and size_s == slide_s and not ends_after:
         wins = panes.withColumnRenamed("pane_us", "ws_us")
     else:
         wins = _slide(panes, g, size_us, slide_us)
@@ -104,13 +112,14 @@ def windowed_volume(
 def _slide(panes: DataFrame, g: list[str], size_us: Column, slide_us: Column) -> DataFrame:
     """Window sums per key from slide-aligned panes, via enter/leave events."""
     pane = F.col("pane_us")
+    first = F.col("first_us") if "first_us" in panes.columns else pane - size_us + slide_us
     events = panes.select(
         *g,
         "key",
         F.explode(
             F.array(
                 F.struct(
-                    (pane - size_us + slide_us).alias("t"),
+                    first.alias("t"),
                     F.col("vol").alias("dv"),
                     F.col("packets").alias("dn"),
                     F.lit(1).alias("dc"),

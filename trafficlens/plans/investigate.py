@@ -38,8 +38,8 @@ def exposure_trace(spark: SparkSession, folder: str) -> DataFrame:
 def rule_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """One incident for each burst of answers of a rule about a key."""
     packets, rules = read_table(spark, folder, "packet_log"), read_table(spark, folder, "traffic_rules")
-    answers = R.evaluate_rules(packets, rules)
-    return incidents.rule_incidents(answers, R.small(R.validate_rules(rules).where("valid")), packets)
+    merged = settle(incidents.merge_answers(R.evaluate_rules(packets, rules)), "incidents")
+    return incidents.incident_traffic(merged, R.small(R.validate_rules(rules).where("valid")), packets)
 
 
 RULE_INCIDENTS_SQL = f"""
