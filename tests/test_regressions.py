@@ -106,3 +106,15 @@ def test_rare_protocols_tell_senders_apart(spark):
     rare = F.when(F.col("packet_id") == 0, "GRE").when(F.col("packet_id") == 1, "SCTP").otherwise("TCP")
     features, names = source_mix_features(df.withColumn("protocol", rare))
     assert features.select(*names).distinct().count() == 3
+
+
+def test_the_largest_sizes_add_up_within_a_window(spark):
+    from trafficlens.operators.keys import key_by
+    from trafficlens.operators.volume import window_totals, windowed_volume
+
+    largest = "999999999999.999999"
+    df = packets(spark, [(100 * i, "a", largest) for i in range(12)] + [(5, "b", 1)])
+    for size, slide in ((10, 10), (10, 2)):
+        vol = windowed_volume(key_by(df, "src_ip"), size, slide).where(F.col("window_start") == START)
+        assert [str(r["volume_units"]) for r in vol.where("key = 'a'").collect()] == ["11999999999999.999988"]
+        assert [(r["active_keys"], str(r["total_units"])) for r in window_totals(vol).collect()] == [(2, "12000000000000.999988")]

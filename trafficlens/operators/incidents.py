@@ -38,15 +38,16 @@ def traffic_within(spans: DataFrame, packets: DataFrame) -> DataFrame:
     bounds = cut.select("dimension", "key", "day", "from_us", "to_us", F.explode(F.array(
         F.struct(F.greatest("from_us", "day").alias("t"), F.lit(-1).alias("sign")),
         F.struct(F.least("to_us", F.col("day") + DAY).alias("t"), F.lit(1).alias("sign")))).alias("b")).select(
-        "dimension", "key", "day", "from_us", "to_us", "b.t", "b.sign", F.lit(0).alias("vol"), F.lit(0).alias("packets"))
+        "dimension", "key", "day", "from_us", "to_us", "b.t", "b.sign", F.lit(0).cast("decimal(18,6)").alias("vol"), F.lit(0).alias("packets"))
     seconds = second_panes(stack_dimensions(packets)).select("dimension", "key", micros("ts").alias("t"), "vol", "packets")
     sums = seconds.select("dimension", "key", floor_micros(F.col("t"), DAY).alias("day"), nothing.alias("from_us"), nothing.alias("to_us"),
                           "t", F.lit(2).alias("sign"), "vol", "packets")
     # at equal times a bound comes before the second that begins there
     so_far = Window.partitionBy("dimension", "key", "day").orderBy("t", "sign").rowsBetween(Window.unboundedPreceding, 0)
     totals = bounds.unionByName(sums).select("*", F.sum("vol").over(so_far).alias("v"), F.sum("packets").over(so_far).alias("n"))
+    signed = [F.when(F.col("sign") < 0, -F.col(name)).otherwise(F.col(name)) for name in ("n", "v")]
     found = totals.where("from_us is not null").groupBy("dimension", "key", "from_us", "to_us").agg(
-        F.sum(F.col("n") * F.col("sign")).alias("packets"), units_to_kb(F.sum(F.col("v") * F.col("sign"))).alias("volume_kb"))
+        F.sum(signed[0]).alias("packets"), units_to_kb(F.sum(signed[1])).alias("volume_kb"))
     return spans.join(found, ["dimension", "key", "from_us", "to_us"])
 
 

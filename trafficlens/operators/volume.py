@@ -8,10 +8,8 @@ sums over these enter/leave events, ordered by time within each key, give
 stretches of window starts that share one sum, and each stretch is expanded
 into its windows.  Nothing is aggregated after the expansion, and the sort
 per key holds two events per pane, bounded by the time span, not by rows.
-Sizes are summed as exact integers of micro-KB (``size_kb`` is DECIMAL(18,6),
-so one micro-KB is its unit in the last place).  Integer sums are exact in any
-order, run inside whole-stage codegen, and raise on overflow under ANSI mode
-instead of wrapping; they become doubles only in the output.
+Sizes are summed as decimals: exact in any order, and wide enough for any number of
+the largest sizes that parsing accepts.  They become doubles only in the output.
 """
 
 from __future__ import annotations
@@ -23,18 +21,14 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.timefn import MICROS, floor_micros, micros
 
-UNITS_PER_KB = 1_000_000
-
 
 def size_units(size: Column | str) -> Column:
-    """A DECIMAL(18,6) size as an exact count of micro-KB."""
-    col = F.col(size) if isinstance(size, str) else size
-    return (col * F.lit(UNITS_PER_KB)).cast("bigint")
+    """A size as the exact decimal that sums are made of."""
+    return (F.col(size) if isinstance(size, str) else size).cast("decimal(18,6)")
 
 
 def units_to_kb(units: Column | str) -> Column:
-    col = F.col(units) if isinstance(units, str) else units
-    return col.cast("double") / F.lit(float(UNITS_PER_KB))
+    return (F.col(units) if isinstance(units, str) else units).cast("double")
 
 
 def check_window(size_s: int, slide_s: int) -> None:
@@ -68,10 +62,10 @@ def windowed_volume(
     ``size_s`` and ``slide_s`` are seconds, either literals or the names of
     integer columns that are part of ``group_cols`` (one window shape per
     group, as when many rules are answered at once).  ``measure`` is a
-    DECIMAL(18,6) size, or with ``count_col`` given, pre-summed micro-KB
+    DECIMAL(18,6) size, or with ``count_col`` given, pre-summed sizes
     (``vol``) and packet counts from :func:`second_panes`.  Rows with a null
     key or measure are ignored.  Output: ``group_cols``, ``window_start``,
-    ``window_end``, ``key``, ``volume_units`` (exact micro-KB), ``volume_kb``
+    ``window_end``, ``key``, ``volume_units`` (the exact sum), ``volume_kb``
     (double) and ``packets``.  With ``active_only`` only keys whose sum is
     above 0 are kept (the activity filter, applied after the sum).  A row counts
     only in windows that end after its ``ends_after`` (micros), where that is given
@@ -159,7 +153,7 @@ def active_keys(volumes: DataFrame) -> DataFrame:
 
 
 def second_panes(stacked: DataFrame, group_cols: Sequence[str] = ("dimension",)) -> DataFrame:
-    """Micro-KB per whole second and key: ``(group_cols, key, ts, first_ts, vol, packets)``.
+    """Exact KB per whole second and key: ``(group_cols, key, ts, first_ts, vol, packets)``.
 
     ``ts`` is the second's start, ``first_ts`` the time of its first packet.
 
