@@ -25,6 +25,12 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose text is never shown as prose.
 UNREAD = frozenset("script style title noscript template textarea select option button iframe svg object canvas form".split())
+#: Those that hold no markup: all up to their end tag is text, whatever it looks like.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in ("script", "style", "title", "textarea", "iframe")}
+#: A form that holds one of these before its end is wrapped around the page.
+PAGE_IN_FORM = re.compile(r"<(?:(/form)|article|main|h1)(?=[\s/>])", re.I)
+#: Class names that begin so tell what a page has, not what an element is.
+STATES = ("has-", "with-", "without-", "no-", "is-")
 #: Elements that are part of a line; all others end a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split())
@@ -61,20 +67,33 @@ def element_mark(tag: str, attributes: str, around: int) -> int:
     """1 inside content markup, -1 inside boilerplate markup, which nothing within undoes."""
     if around < 0:
         return around
+    if tag in ("html", "body"):  # their names describe the whole page
+        return around
     names = {tag}
     for value in NAMES.findall(attributes):
-        names.update(part.lower() for part in NAME_PART.findall(value))
+        for name in value.strip("\"'").split():
+            if not name.lower().startswith(STATES):
+                names.update(part.lower() for part in NAME_PART.findall(name))
     if names & BOILERPLATE or (around == 0 and names & PAGE_ONLY and tag not in LEAVES and not names & CONTENT):
         return -1
     return 1 if names & CONTENT else around
 
 
+def wraps_page(html: str, at: int) -> bool:
+    """Whether the form that begins before ``at`` holds the page's article."""
+    first = PAGE_IN_FORM.search(html, at)
+    return first is not None and not first[1]
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's text blocks in order.  Unclosed, stray and cut off tags are put up with."""
     found: list[Block] = []
     opened: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, number, mark
     leaf, leaf_mark, number, links, unread, fresh = "", 0, 0, 0, "", True
-    for token in TOKEN.finditer(html):
+    at = 0
+    while at < len(html):
+        token = TOKEN.match(html, at)
+        at = token.end()
         end, tag, attributes = token.groups()
         if tag is None:
             text = token[0]
@@ -92,8 +111,11 @@ def blocks_of(html: str) -> list[Block]:
         tag = tag.lower()
         if unread:
             unread = "" if end and tag == unread else unread
-        elif tag in UNREAD:
+        elif tag in UNREAD and not (tag == "form" and (end or wraps_page(html, at))):
             if not end and not attributes.endswith("/"):
+                if tag in RAW:
+                    close = RAW[tag].search(html, at)
+                    at = close.start() if close else len(html)
                 unread, fresh = tag, fresh or tag not in ("button", "svg")
         elif tag in INLINE:
             links = max(links + (-1 if end else 1), 0) if tag == "a" else links
