@@ -41,7 +41,7 @@ KINDS[list(b".,;:!?\n\v\f\r")] = CUT
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 BITMAP_BITS = 1 << 26
 BUCKET_BITS = 1 << 15  # of Spark's bitmaps
 FACTOR, PRIME = 65_599, 2**31 - 1
