@@ -21,8 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_TIMES = 2.0
-#: Largest budget that the knapsack programme works on; a wider gap is first filled with
-#: the longest documents that fit.
+#: Most words that the knapsack programme fits; the rest is spread over all lengths.
 KNAPSACK_WORDS = 1 << 15
 
 
@@ -41,22 +40,41 @@ def shared_budget(sizes: list[float], weights: list[float], budget: float, most:
     return targets
 
 
+def spread(lengths: list[int], counts: list[int], budget: int) -> list[int]:
+    """How many documents of each length make up ``budget`` words, the same share of every length.
+
+    Words that are too few for one more document pass on to the next length.  Python's
+    integers keep the products exact at any size.
+    """
+    total, owed, taken = sum(map(int.__mul__, lengths, counts)), 0, []
+    for length, count in zip(lengths, counts):
+        owed += length * count * budget  # in parts of a word, ``total`` to the word
+        taken.append(min(count, owed // (length * total)) if length else 0)
+        owed -= taken[-1] * length * total
+    return taken
+
+
 def fitted(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come closest below ``budget``."""
-    total = int(lengths @ counts)
-    if budget >= total:
+    order = np.argsort(lengths, kind="stable")
+    sizes, most = lengths[order].tolist(), counts[order].tolist()
+    if budget >= sum(map(int.__mul__, sizes, most)):
         return counts.copy()
-    taken = counts * budget // max(total, 1)
-    left = budget - int(lengths @ taken)
-    for i in np.argsort(-lengths):
+    # about half a document of each length is left to the knapsack
+    reserve, left, taken = min(sum(sizes) // 2, KNAPSACK_WORDS // 2), budget, np.zeros(len(counts), np.int64)
+    while left > reserve:
+        open_ = [(i, size, n - int(taken[i])) for i, size, n in zip(order.tolist(), sizes, most) if size <= left and n > taken[i]]
+        more = spread([size for _, size, _ in open_], [n for *_, n in open_], left - reserve)
+        if not any(more):
+            break
+        for (i, size, _), n in zip(open_, more):
+            taken[i] += n
+            left -= n * size
         if left <= KNAPSACK_WORDS:
             break
-        more = min(int(counts[i] - taken[i]), left // max(int(lengths[i]), 1))
-        taken[i] += more
-        left -= more * int(lengths[i])
-    # bit w of a number is set if w words can be taken with the parts so far
+    # bit w of a number is set if w words can be taken with the parts so far; a shuffled order favours no length
     reached, parts = [1], []
-    for i in np.flatnonzero((counts > taken) & (lengths > 0) & (lengths <= left)):
+    for i in np.random.default_rng(0).permutation(np.flatnonzero((counts > taken) & (lengths > 0) & (lengths <= left))):
         rest, part = min(int(counts[i] - taken[i]), left // int(lengths[i])), 1
         while rest and not reached[-1] >> left & 1:
             part = min(part, rest)
