@@ -36,6 +36,8 @@ TEMPLATES = {
     "all-rights-reserved": "All rights reserved.",
 }
 LEAST_SHARE = 0.8
+#: A line with more than so many times the words of a template is no block of its own; its runs are.
+LONGEST_LINE = 2
 #: Words of lower-cased text: letters, digits and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The same words before the text is lower-cased.
@@ -78,13 +80,15 @@ def texts(values: list[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def prefix_words(order: list[str], templates: dict[str, str], share: float) -> list[tuple[str, str, int, int, list[str]]]:
-    """Each template's prefix: word, label, place, words needed, and the template's words in order."""
+def prefix_words(order: list[str], templates: dict[str, str],
+                 share: float) -> list[tuple[str, str, int, int, list[str], int]]:
+    """Each template's prefix: word, label, place, words needed, and the template's words in order and their number."""
     prefixes = []
     for label, text in templates.items():
-        own = sorted(set(re.findall(WORD, text.lower())), key=order.index)
+        found = re.findall(WORD, text.lower())
+        own = sorted(set(found), key=order.index)
         least = math.ceil(round(share * len(own), 9))
-        prefixes += [(word, label, i, least, own) for i, word in enumerate(own[:len(own) - least + 1])]
+        prefixes += [(word, label, i, least, own, len(found)) for i, word in enumerate(own[:len(own) - least + 1])]
     return prefixes
 
 
@@ -92,26 +96,28 @@ def license_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   share: float = LEAST_SHARE, order: list[str] | None = None) -> DataFrame:
     """``id_col``, ``line`` (from 0), ``label``, ``share``: every line that matches a template.
 
-    ``order`` is the templates' ``word_order``, if it is known already.
+    Lines with more than twice the words of the template are left to ``license_runs``, since
+    words far apart are no notice.  Null texts match nothing; rows that share an id have
+    their matches listed under it.  ``order`` is the templates' ``word_order``, if it is known already.
     """
     order = order or word_order(df, text_col, templates)
     prefixes = prefix_words(order, templates, share)
     index = df.sparkSession.createDataFrame(
-        prefixes, "word string, label string, place int, least int, template array<string>")
+        prefixes, "word string, label string, place int, least int, template array<string>, length int")
     rare = "|".join(sorted({word for word, *_ in prefixes}))
     text = F.lower(text_col)
     blocks = (
         df.where(F.col(text_col).rlike(f"(?i){rare}"))
         .select(F.col(id_col), F.posexplode(F.split(text, "\n")).alias("line", "block"))
         .where(F.col("block").rlike(rare))
-        .select(id_col, "line", F.array_distinct(words(F.col("block"))).alias("own"))
+        .select(id_col, "line", words(F.col("block")).alias("own"))
         # in the common order; words of no template can't overlap
-        .select(id_col, "line", F.array_intersect(texts(order), "own").alias("held")))
+        .select(id_col, "line", F.size("own").alias("n_words"), F.array_intersect(texts(order), "own").alias("held")))
     common = F.array_intersect("held", "template")
     return (
-        blocks.select(id_col, "line", "held", F.posexplode("held").alias("at", "word"))
+        blocks.select(id_col, "line", "n_words", "held", F.posexplode("held").alias("at", "word"))
         .join(F.broadcast(index), "word")
-        .where(F.size("held") >= F.col("least"))
+        .where((F.size("held") >= F.col("least")) & (F.col("n_words") <= LONGEST_LINE * F.col("length")))
         .where(F.least(F.size("held") - F.col("at"), F.size("template") - F.col("place")) >= F.col("least"))
         # a pair that meets at several prefix words counts at the first
         .where((F.get(common, F.lit(0)) == F.col("word")) & (F.size(common) >= F.col("least")))
@@ -123,14 +129,15 @@ def license_runs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``id_col``, ``word`` (from 0), ``label``, ``share``: every prefix word in a run that matches its template.
 
     Runs have as many words as the template and may span lines; ``share`` is that of the
-    best run around the word.
+    best run around the word.  Null texts match nothing; rows that share an id have their
+    matches listed under it.
     """
     order = order or word_order(df, text_col, templates)
-    lengths = {label: len(re.findall(WORD, text.lower())) for label, text in templates.items()}
-    prefixes = [(word, label, least, own, lengths[label]) for word, label, _, least, own in prefix_words(order, templates, share)]
+    prefixes = [(word, label, least, own, length)
+                for word, label, _, least, own, length in prefix_words(order, templates, share)]
     index = df.sparkSession.createDataFrame(
         prefixes, "prefix string, label string, least int, template array<string>, length int")
-    rare, most = sorted({word for word, *_ in prefixes}), max(lengths.values())
+    rare, most = sorted({word for word, *_ in prefixes}), max(length for *_, length in prefixes)
 
     def surroundings(word_list: Column) -> Column:
         places = F.filter(F.transform(word_list, lambda word, i: F.struct(word.alias("prefix"), i.alias("word"))),
@@ -155,18 +162,20 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's license phrases by word place, and all its license labels.
 
     ``score`` is the largest share of a template that one line or run of words holds, and 1
-    where a phrase stands.  Rows that share an id share the labels of their notices.
+    where a phrase stands.  Rows are told apart by id and text, so each has its own labels.
     """
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, sf_dir, "documents").select(
+        "doc_id", text.alias("text"), F.struct(F.xxhash64("doc_id", text), F.hash(text, "doc_id")).alias("key"))
     order = word_order(documents, "text", TEMPLATES)
-    matches = [find(documents, order=order).select("doc_id", "label", "share") for find in (license_lines, license_runs)]
-    notices = matches[0].unionAll(matches[1]).groupBy("doc_id").agg(
+    matches = [find(documents, "key", order=order).select("key", "label", "share") for find in (license_lines, license_runs)]
+    notices = matches[0].unionAll(matches[1]).groupBy("key").agg(
         F.collect_set("label").alias("notices"), F.max("share").alias("share"))
     # only texts with the word need their list of words; the others' words are counted
     listed = F.when(F.col("text").rlike("(?i)license"), words(F.lower("text"))).otherwise(F.array().cast("array<string>"))
     found = documents.select(
-        "doc_id", F.regexp_count("text", F.lit(ANY_WORD)).cast("long").alias("n_words"),
-        bound(listed, phrase_places).alias("places")).join(notices, "doc_id", "left")
+        "doc_id", "key", F.regexp_count("text", F.lit(ANY_WORD)).cast("long").alias("n_words"),
+        bound(listed, phrase_places).alias("places")).join(notices, "key", "left")
     phrases = F.array_distinct(F.col("places.label"))
     return found.select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
