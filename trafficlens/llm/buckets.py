@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def chunk_pairs(members: DataFrame, bucket: str, rows: int) -> DataFrame:
-    """``members`` (with a long ``id``) once for every chunk its own is compared with.
+def chunk_pairs(members: DataFrame, bucket: str, rows: int, key: tuple[str, ...] = ("id",)) -> DataFrame:
+    """``members``, told apart by ``key``, once for every chunk its own is compared with.
 
     The groups are (``bucket``, ``i``, ``j``), stored together and in order; ``side`` is the
     row's own chunk.  Chunks have about ``rows`` rows.  Buckets of one row are left out.
@@ -23,7 +23,7 @@ def chunk_pairs(members: DataFrame, bucket: str, rows: int) -> DataFrame:
     chunks = members.groupBy(bucket).count().where("count > 1").select(
         bucket, F.ceil(F.col("count") / rows).cast("int").alias("chunks"))
     return (members.join(chunks, bucket)
-            .withColumn("side", F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks")).cast("int"))
+            .withColumn("side", F.pmod(F.xxhash64(*key, F.lit(1)), F.col("chunks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .withColumn("i", F.least("side", "other")).withColumn("j", F.greatest("side", "other"))
             .drop("chunks", "other")

@@ -9,7 +9,7 @@ from trafficlens.llm.tables import settled
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node``, ``component`` for every end of ``links`` (columns ``a`` and ``b``, longs).
+    """``node``, ``component`` for every end of ``links`` (columns ``a`` and ``b``, longs or structs of them).
 
     The component is the smallest node that links reach.  Large-star and small-star steps
     in turn hang every node on the smallest neighbour known so far; the number of rounds

@@ -101,26 +101,34 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def memberships(classes: DataFrame, filters: CapFilters) -> DataFrame:
-    """A row for each vector and filter that holds it, with the vector and all its filters."""
+def memberships(classes: DataFrame, filters: dict[int, tuple[int, CapFilters]]) -> DataFrame:
+    """A row for each vector and filter that holds it, with the vector and all its filters.
+
+    ``filters`` has the first number and the filters of each length of vector.
+    """
     def decode(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                vectors = part.column(2).flatten().to_numpy().reshape(part.num_rows, -1)
-                row, found = filters.decode(unit(vectors))
-                order = np.lexsort((found, row))
-                row, found = row[order], found[order]
-                ends = np.searchsorted(row, np.arange(part.num_rows + 1))
-                own = [found[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-                data = [vector.tobytes() for vector in vectors]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found), part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)),
-                     pa.array([data[i] for i in row], pa.binary()), pa.array([own[i] for i in row], pa.binary())],
-                    names=["filter", "id", "copies", "vector", "filters"])
-
-    return classes.select("id", "copies", "vector").mapInArrow(
-        decode, "filter long, id long, copies long, vector binary, filters binary")
+            sizes = batch.column(3).to_numpy()
+            for size in np.unique(sizes).tolist():
+                same = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                for at in range(0, same.num_rows, 500):
+                    yield decoded(same.slice(at, 500), *filters[size])
+
+    def decoded(part: pa.RecordBatch, first: int, caps: CapFilters) -> pa.RecordBatch:
+        vectors = part.column(4).flatten().to_numpy().reshape(part.num_rows, -1)
+        row, found = caps.decode(unit(vectors))
+        order = np.lexsort((found, row))
+        row, found = row[order], found[order] + first
+        ends = np.searchsorted(row, np.arange(part.num_rows + 1))
+        own = [found[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+        data = [vector.tobytes() for vector in vectors]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found), *(part.column(n).take(pa.array(row)) for n in range(3)),
+             pa.array([data[i] for i in row], pa.binary()), pa.array([own[i] for i in row], pa.binary())],
+            names=["filter", "id", "key", "copies", "vector", "filters"])
+
+    return classes.select("id", "key", "copies", F.size("vector").alias("size"), "vector").mapInArrow(
+        decode, "filter long, id long, key long, copies long, vector binary, filters binary")
 
 
 def compared(cosine: float, kind: type):
@@ -130,27 +138,31 @@ def compared(cosine: float, kind: type):
             if group.num_rows < 2:
                 continue
             here, i, j = (group.column(n)[0].as_py() for n in range(3))
-            side, ids, copies = (group.column(n).to_numpy() for n in (3, 4, 5))
-            vectors = unit(np.frombuffer(b"".join(group.column(6).to_pylist()), kind).reshape(len(ids), -1))
+            # by id, so that the first of some rows has the smallest
+            group = group.take(pa.array(np.lexsort((group.column(5).to_numpy(), group.column(4).to_numpy()))))
+            side, ids, keys, copies = (group.column(n).to_numpy() for n in range(3, 7))
+            vectors = unit(np.frombuffer(b"".join(group.column(7).to_pylist()), kind).reshape(len(ids), -1))
             linked = np.triu(vectors @ vectors.T >= cosine, 1)
             if i != j:
                 linked &= side[:, None] != side
             a, b = np.nonzero(linked)
             if not len(a):
                 continue
-            new = shared_first([np.frombuffer(own, np.int64) for own in group.column(7).to_pylist()], a, b, here)
+            new = shared_first([np.frombuffer(own, np.int64) for own in group.column(8).to_pylist()], a, b, here)
             a, b = a[new], b[new]
             n = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-            least = ids.copy()
-            while True:  # the smallest id that links within the group reach
+            least = np.arange(len(ids))
+            while True:  # the first row that links within the group reach
                 before = least.copy()
                 np.minimum.at(least, a, before[b])
                 np.minimum.at(least, b, before[a])
                 if (least == before).all():
                     break
-            some = n > 0
+            some = np.flatnonzero(n)
+            first = least[some]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[some]), pa.array(least[some]), pa.array(n[some].astype(np.int64))], names=["a", "b", "n"])
+                [pa.array(x) for x in (ids[some], keys[some], ids[first], keys[first], n[some].astype(np.int64))],
+                names=["id", "key", "first_id", "first_key", "n"])
     return compare
 
 
@@ -158,29 +170,38 @@ def near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embed
                  cosine: float = LEAST_COSINE) -> DataFrame:
     """``id_col``, ``n_links``, ``component_id``, ``kept``: one row for each row of ``df``.
 
-    Equal vectors are compared as one and count as links of each other.  Null and zero
-    vectors, those with null or non-finite components and those of another length than the
-    longest link with nothing.
+    Equal vectors are compared as one and count as links of each other.  Vectors are
+    compared with those of their own length.  Null and zero vectors, those with null or
+    non-finite components and those without an id link with nothing.  Different vectors
+    that share an id have links and components of their own.
     """
     vector = F.col(vector_col)
     single = df.schema[vector_col].dataType.simpleString() == "array<float>"
     rows = df.select(F.col(id_col).cast("long").alias("id"), (vector if single else vector.cast("array<double>")).alias("vector"))
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    usable = (F.size("vector") == length) & F.forall(
-        "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
+    usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
+        "vector", lambda x: x != 0)
     # 96 bits tell different vectors apart
     key = [F.xxhash64("vector").alias("key"), F.hash("vector").alias("check")]
     good = rows.where(F.coalesce(usable, F.lit(False)) & F.col("id").isNotNull())
     classes = settled(good.groupBy(*key).agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vector-classes")
-    members = settled(memberships(classes, CapFilters.for_size(classes.count(), max(length, 2), cosine)), "vector-filters")
-    pairs = chunk_pairs(members, "filter", CHUNK)
+    filters, first = {}, 0
+    for size, count in sorted(classes.groupBy(F.size("vector")).count().collect()):
+        filters[size] = first, CapFilters.for_size(count, max(size, 2), cosine)
+        first += TURNS * filters[size][1].codes ** BLOCKS
+    members = settled(memberships(classes, filters), "vector-filters")
+    # a class is known by its smallest id, and by its hash where it shares that id
+    pairs = chunk_pairs(members, "filter", CHUNK, ("id", "key"))
     links = settled(pairs.select(
-        "filter", "i", "j", "side", "id", "copies", "vector", "filters").mapInArrow(
-        compared(cosine, np.float32 if single else np.float64), "a long, b long, n long"), "vector-links")
+        "filter", "i", "j", "side", "id", "key", "copies", "vector", "filters").mapInArrow(
+        compared(cosine, np.float32 if single else np.float64),
+        "id long, key long, first_id long, first_key long, n long"), "vector-links")
+    ends = links.select(F.struct("id", "key").alias("a"), F.struct(
+        F.col("first_id").alias("id"), F.col("first_key").alias("key")).alias("b"))
+    reached = components(ends).select("node.id", "node.key", F.col("component.id").alias("component"))
     found = (classes.drop("vector")
-             .join(links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")), "id", "left")
-             .join(components(links).withColumnRenamed("node", "id"), "id", "left")
+             .join(links.groupBy("id", "key").agg(F.sum("n").alias("n")), ["id", "key"], "left")
+             .join(reached, ["id", "key"], "left")
              .select("key", "check", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component")))
     own = rows.select("id", F.when(usable & F.col("id").isNotNull(), key[0]).alias("key"), key[1])
