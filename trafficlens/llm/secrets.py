@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm.columns import bound
+from trafficlens.llm.columns import blocks, bound, running
 from trafficlens.sources.tables import read_table
 
 #: Kind, what stands before the counted characters, those characters, and how many there
@@ -44,24 +44,20 @@ def matches(text: Column, rank: int, kind: str, head: str, character: str, least
                           for group in (1, 2, 3))
     sizes = F.zip_with(F.zip_with(before, whole, lambda a, b: F.struct(a.alias("before"), b.alias("whole"))), run,
                        lambda a, b: F.struct(a["before"].alias("before"), a["whole"].alias("whole"), b.alias("run")))
-    none = F.array().cast(SPANS)
-
-    def add(at: Column, piece: Column) -> Column:
-        start = at["end"] + piece["before"]
-        end = start + piece["whole"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        spans = F.when(piece["run"] >= least, F.concat(at["spans"], F.array(span))).otherwise(at["spans"])
-        return F.struct(end.alias("end"), spans.alias("spans"))
-
-    found = F.aggregate(sizes, F.struct(F.lit(0).alias("end"), none.alias("spans")), add, lambda at: at["spans"])
+    places = running(sizes, F.struct(*[F.lit(0).alias(name) for name in ("start", "end", "run")]), lambda at, piece: F.struct(
+        (at["end"] + piece["before"]).alias("start"), (at["end"] + piece["before"] + piece["whole"]).alias("end"),
+        piece["run"].alias("run")))
+    found = F.transform(F.filter(places, lambda place: place["run"] >= least), lambda place: F.struct(
+        place["start"].alias("start"), F.lit(rank).alias("rank"), place["end"].alias("end"), F.lit(kind).alias("kind")))
     # most texts hold none, which one plain search tells
-    return F.when(text.rlike(f"{head}{character}{{{least},}}"), found).otherwise(none)
+    return F.when(text.rlike(f"{head}{character}{{{least},}}"), found).otherwise(F.array().cast(SPANS))
 
 
 def pairs(run: Column) -> Column:
     """The codes of a run's adjacent characters."""
-    code = lambda at: F.ascii(F.substring(run, at, F.lit(1)))
-    return F.transform(F.sequence(F.lit(1), F.length(run) - 1), lambda i: code(i) * CODES + code(i + 1))
+    code = lambda characters, at: F.ascii(F.get(characters, at))
+    return bound(F.split(run, ""), lambda own: F.transform(
+        F.sequence(F.lit(1), F.size(own) - 1), lambda i: code(own, i - 1) * CODES + code(own, i)))
 
 
 def runs(text: Column) -> Column:
@@ -78,12 +74,18 @@ def train(df: DataFrame, text_col: str = "text") -> list[float]:
     known = [F.regexp_extract_all(text, F.lit(f"{head}({character}{{{least},}})"), F.lit(1))
              for _, head, character, least in PATTERNS[:1]]
     fixed = "|".join(f"{head}{character}{{{least},}}" for _, head, character, least in PATTERNS[1:])
-    run = F.col("run")
+    run = F.col("own.run")
+    none = F.array().cast("array<string>")
+    marked = lambda found, known: F.transform(found, lambda run: F.struct(run.alias("run"), F.lit(known).alias("known")))
+    # told apart before they are listed, so that no run needs its text again
+    own = bound(F.struct(runs(text).alias("runs"), F.coalesce(
+        F.when(text.rlike(PATTERNS[0][1]), known[0]), none).alias("known")), lambda of: F.concat(
+            marked(F.array_intersect(of["runs"], of["known"]), True), marked(F.array_except(of["runs"], of["known"]), False)))
     counted = (
-        df.select(F.explode(runs(text)).alias("run"), F.when(text.rlike(PATTERNS[0][1]), known[0]).alias("known"))
-        .select("run", (F.coalesce(F.array_contains("known", run), F.lit(False)) | run.rlike(f"^(?:{fixed})$")).alias("random"))
+        df.select(F.explode(own).alias("own"))
+        .select(run.alias("run"), (F.col("own.known") | run.rlike(f"^(?:{fixed})$")).alias("random"))
         .groupBy("run", "random").count()
-        .select("random", F.explode(pairs(run)).alias("pair"))
+        .select("random", F.explode(pairs(F.col("run"))).alias("pair"))
         .groupBy("random", "pair").count().collect())
     letters = [c for c in range(CODES) if chr(c).isalnum() or chr(c) in "_+/-"]
     # one occurrence less for ordinary runs, so that no run vouches for itself
@@ -111,34 +113,53 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
     base = F.concat(*[matches(text, rank, *pattern) for rank, pattern in enumerate(PATTERNS)])
     is_random = lambda run: F.aggregate(pairs(run), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair)) >= LEAST_RATIO
     long_runs = matches(text, len(PATTERNS), RUN_KIND, RUN_HEAD, RUN_CHARACTER, RUN_LENGTH)
-    random = F.filter(
-        long_runs, lambda span: is_random(F.substring(text, span["start"] + 1, span["end"] - span["start"])))
+    # both searches find the same runs, here with their places and there with their characters
+    random = F.transform(F.filter(
+        F.zip_with(long_runs, runs(text), lambda span, run: F.struct(span.alias("span"), run.alias("run"))),
+        lambda found: is_random(found["run"])), lambda found: found["span"])
     more = F.when(F.exists(runs(text), is_random), random).otherwise(F.array().cast(SPANS))
     return F.array_sort(F.concat(base, more))
 
 
 def without_inner(spans: Column) -> Column:
-    """Spans without the random runs that a fixed pattern's span overlaps."""
-    return bound(F.filter(spans, lambda s: s["rank"] < len(PATTERNS)), lambda fixed: F.filter(
-        spans, lambda s: (s["rank"] < len(PATTERNS)) | ~F.exists(
-            fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"]))))
+    """Sorted spans without the random runs that a fixed pattern's span overlaps; ``spans`` should be bound.
+
+    Random runs don't overlap each other, so of the spans behind one only the next can
+    overlap it; of those before it the furthest end tells.
+    """
+    fixed = lambda span: span["rank"] < len(PATTERNS)
+    ends = running(spans, F.lit(0), lambda end, span: F.when(fixed(span), F.greatest(end, span["end"])).otherwise(end))
+    outside = lambda own, span, i: (F.get(own, i) <= span["start"]) & ~F.coalesce(
+        fixed(F.get(spans, i + 1)) & (F.get(spans, i + 1)["start"] < span["end"]), F.lit(False))
+    return F.when(F.exists(spans, lambda span: ~fixed(span)), bound(ends, lambda own: F.filter(
+        spans, lambda span, i: fixed(span) | outside(own, span, i)))).otherwise(spans)
 
 
 def find_secrets(df: DataFrame, ratios: list[float], text_col: str = "text") -> DataFrame:
-    """``df`` with ``secret_spans``: sorted (start, rank, end, kind), ends exclusive, in code points."""
+    """``df`` with ``secret_spans``: sorted (start, rank, end, kind), ends exclusive, in code points.
+
+    Null texts have none, repeated rows the same each.  A column of that name is replaced.
+    """
     return df.withColumn("secret_spans", bound(secret_spans(F.col(text_col), ratios), without_inner))
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    def cut(at: Column, span: Column) -> Column:
-        between = F.substring(text, at["end"] + 1, F.greatest(span["start"] - at["end"], F.lit(0)))
-        return F.struct(
-            F.greatest(at["end"], span["end"]).alias("end"),
-            F.when((span["start"] < at["end"]), at["text"]).otherwise(F.concat(at["text"], between, F.lit(mark))).alias("text"))
-
-    kept = F.aggregate(spans, F.struct(F.lit(0).alias("end"), F.lit("").alias("text")), cut,
-                       lambda at: F.concat(at["text"], F.substring(text, at["end"] + 1, F.length(text))))
+    start = F.struct(*[F.lit(0).alias(name) for name in ("start", "stop", "end")], F.lit(False).alias("apart"))
+    # what stands between the spans; one that begins inside another gets no mark of its own
+    between = running(spans, start, lambda at, span: F.struct(
+        at["end"].alias("start"), F.greatest(span["start"], at["end"]).alias("stop"),
+        F.greatest(at["end"], span["end"]).alias("end"), (span["start"] >= at["end"]).alias("apart")))
+
+    def cut(block: Column) -> Column:
+        first = F.get(block, F.lit(0))["start"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["stop"] - first)
+        return bound(part, lambda own: F.array_join(F.transform(block, lambda at: F.when(at["apart"], F.concat(
+            F.substring(own, at["start"] - first + 1, at["stop"] - at["start"]), F.lit(mark))).otherwise("")), ""))
+
+    kept = bound(between, lambda own: F.concat(
+        F.array_join(F.transform(blocks(own), cut), ""),
+        F.substring(text, F.element_at(own, -1)["end"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, kept).otherwise(text)
 
 
