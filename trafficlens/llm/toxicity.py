@@ -34,7 +34,8 @@ DECAY = 0.7
 #: A subsequence spans at most so many letters, first and last included.
 SPAN = 6
 SYMBOLS = 64
-MAX_WORD = 48
+#: Longer runs of letters, as in scripts without spaces, are scored in slices that overlap by half.
+MAX_WORD, SLICE = 48, 24
 MAX_CACHED_WORDS = 400_000
 THRESHOLD = 0.3
 #: Digits and signs that stand for letters inside words.
@@ -49,10 +50,16 @@ def tokens(text: str | None) -> list[str]:
     return SPELLED.sub(lambda m: "".join(m[0].split()), text).split()
 
 
-def letters(token: str) -> str:
-    if not token.isalpha():
-        token = NOT_LETTERS.sub("", token.translate(LOOKALIKES)) if NOT_LETTERS.sub("", token) else ""
-    return token[:MAX_WORD]
+def forms(token: str) -> list[str]:
+    """What a token may spell: all its letters together, and the words between its other signs."""
+    if token.isalpha():
+        found = [token]
+    else:
+        parts = [part for part in NOT_LETTERS.split(token.translate(LOOKALIKES) if NOT_LETTERS.sub("", token) else "") if part]
+        found = ["".join(parts), *(part for part in parts if len(part) > 2)] if parts else []
+    return list(dict.fromkeys(
+        piece for word in found for piece in (
+            [word] if len(word) <= MAX_WORD else [word[i:i + SLICE] for i in range(0, len(word) - SLICE // 2, SLICE // 2)])))
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,12 +152,19 @@ def fit(texts: list[str], toxic: list[bool], class_weight: tuple[float, float] =
     """
     rng = np.random.default_rng(seed)
     one: dict[str, str] = {}  # equal words of all texts share their memory
-    bags = [{one.setdefault(word, word) for word in map(letters, set(tokens(text))) if len(word) > 1} for text in texts]
-    first = {}  # near copies share their least hashes and count once
+    bags = [{one.setdefault(word, word) for token in set(tokens(text)) for word in forms(token) if len(word) > 1} for text in texts]
+    alike: dict[tuple, list[int]] = {}  # near copies share their least hashes, and count once
     for i, bag in enumerate(bags):
-        first.setdefault((toxic[i], *sorted(crc32(word.encode()) for word in bag)[:2]), i)
-    learn = [i for i in first.values() if i % 4]
+        others = alike.setdefault((toxic[i], *sorted(crc32(word.encode()) for word in bag)[:2]), [])
+        if not any(len(bag & bags[j]) >= 0.8 * len(bag | bags[j]) for j in others):
+            others.append(i)
+    learn = sorted(i for own in alike.values() for i in own if i % 4)
     clean = Counter(word for i in learn if not toxic[i] for word in bags[i])
+    rate = sum(toxic[i] for i in learn) / max(len(learn), 1)
+    quoted = {word: n for word, n in Counter(word for i in learn if toxic[i] for word in bags[i]).items() if word in clean}
+    for word, n in quoted.items():
+        if insulting(n, clean[word], rate, len(quoted)):
+            del clean[word]
     suspects = [own for i in learn if toxic[i] and (own := sorted(bags[i] - clean.keys()))]
     base = sum(toxic) * class_weight[1] / max(sum(toxic) * class_weight[1] + (len(toxic) - sum(toxic)) * class_weight[0], 1)
     if not suspects or not clean:
@@ -184,6 +198,16 @@ def fit(texts: list[str], toxic: list[bool], class_weight: tuple[float, float] =
     return ToxicityModel(weights, slope, offset)
 
 
+def insulting(toxic: int, clean: int, rate: float, words: int) -> bool:
+    """Whether a word of so many toxic and clean texts is an insult that some clean texts quote.
+
+    At least three in four of its texts are toxic, which chance does to one of as many
+    ``words`` less than once in e**7.
+    """
+    n = toxic + clean
+    return toxic >= 3 * clean and toxic * np.log(toxic / n / rate) + clean * np.log(clean / n / (1 - rate)) > 7 + np.log(words)
+
+
 def probabilities(margin: np.ndarray, label: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a lightly regularised logistic regression."""
     x, w = np.stack([margin, np.ones(len(margin))], axis=1), np.zeros(2)
@@ -224,10 +248,13 @@ def toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_c
                 margins = {}
             new = list(set().union(*bags).difference(margins))
             # many tokens differ in punctuation only
-            words, at = np.unique(np.array([letters(token) for token in new], object), return_inverse=True)
-            margins.update(zip(new, word_margins(words.tolist(), weights)[at].tolist()))
-            worst = [max(bag, key=lambda token: (margins[token], token), default=None) for bag in bags]
-            top = np.array([-1.0 if token is None or not letters(token) else margins[token] for token in worst])
+            spelled = [forms(token) for token in new]
+            words, at = np.unique(np.array([word for own in spelled for word in own], object), return_inverse=True)
+            margin = iter(word_margins(words.tolist(), weights)[at].tolist())
+            margins.update((token, max((next(margin) for _ in own), default=-np.inf)) for token, own in zip(new, spelled))
+            worst = [max((token for token in bag if margins[token] > -np.inf), key=lambda token: (margins[token], token),
+                         default=None) for bag in bags]
+            top = np.array([-1.0 if token is None else margins[token] for token in worst])
             chance = 1 / (1 + np.exp(-np.clip(model.slope * top + model.offset, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chance), pa.array(worst, pa.string())],
                                              names=[id_col, "score", "worst"])
