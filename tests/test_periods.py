@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_regressions import RULES, START, packets
-from trafficlens.operators import periods
+from trafficlens.operators import periods, report
 from trafficlens.operators import rules as R
 
 
@@ -65,3 +65,14 @@ def test_the_largest_sizes_are_ranked_exactly(spark):
     largest = "999999999999.999999"
     table = packets(spark, [(100 * i, "a", largest) for i in range(12)] + [(50 * i, "b", largest) for i in range(12)] + [(5, "b", "0.000001")])
     assert found(R.evaluate_rules(table, rule_rows(spark, ("topk", 1, 10, 2)))) == [(1, "b", 11999999999999.999989, 1)]
+
+
+def test_the_newest_answer_is_kept_whole(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (1, "c", 2), (2, "a", 1)], "rule_id int, key string, window_end int").repartition(3)
+    assert sorted(tuple(row) for row in report.latest_snapshot(rows).collect()) == [(1, "b", 2), (1, "c", 2), (2, "a", 1)]
+
+
+def test_the_newest_answer_is_found_without_answering_twice(spark):
+    answers = R.evaluate_rules(packets(spark, [(0, "a", 5)]), rule_rows(spark, ("topk", 1, 10, 1)))
+    plan = report.latest_snapshot(answers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapGroupsInArrow") == 1 and "Join" not in plan.partition("FlatMapGroupsInArrow")[0]

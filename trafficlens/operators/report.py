@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators.volume import units_to_kb
@@ -27,10 +27,10 @@ def result_summary(rows: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame
 def latest_snapshot(results: DataFrame, by: Sequence[str] = ("rule_id",)) -> DataFrame:
     """Keep each rule's newest non-empty answer: its rows at its largest window_end.
 
-    The per-rule maximum is one row per rule, a table Spark can broadcast back.
+    Each partition drops all but its own newest rows before anything is shuffled.
     """
-    latest = results.groupBy(*by).agg(F.max("window_end").alias("window_end"))
-    return results.join(latest, [*by, "window_end"], "left_semi")
+    newest = F.rank().over(Window.partitionBy(*by).orderBy(F.col("window_end").desc()))
+    return results.withColumn("newest", newest).where(F.col("newest") == 1).drop("newest")
 
 
 def _payload(type_col, entries) -> F.Column:
