@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.test_regressions import RULES, START, packets
 from trafficlens.operators import periods, report
 from trafficlens.operators import rules as R
+from trafficlens.plans import rules as plans
 
 
 def rule_rows(spark, *rows):
@@ -32,7 +33,7 @@ def test_volumes_of_windows_are_not_shuffled(spark):
 def test_windows_across_periods_and_steps(spark, monkeypatch, cells):
     """However few windows are held at once, each of them has all its packets."""
     monkeypatch.setattr(periods, "CELLS", cells)
-    plans = R.plans(R.validate_rules(rule_rows(spark, ("topk", 2, 600, 1), ("bandh", 0.5, 600, 60))).where("valid"))
+    known = R.plans(R.validate_rules(rule_rows(spark, ("topk", 2, 600, 1), ("bandh", 0.5, 600, 60))).where("valid"))
     sums = [(0, "a", 1), (599, "b", 2), (600, "a", 4), (1199, "a", 8), (1200, "b", 16)]
     answers = {}
     for period in range(-1, 3):
@@ -42,7 +43,7 @@ def test_windows_across_periods_and_steps(spark, monkeypatch, cells):
             micros = [s * 1_000_000 for s in second]
             rows = pa.table({"dimension": ["src_ip"] * len(key), "period": [period] * len(key), "key": key, "second": second,
                              "units": pa.array([v * 10**6 for v in kb]), "first_us": micros, "after_us": micros})
-            for batch in periods.answer_period(rows, plans, 600):
+            for batch in periods.answer_period(rows, known, 600):
                 for row in batch.to_pylist():
                     assert answers.setdefault((row["rule_id"], row["start_s"], row["key"]), row["volume_kb"]) == row["volume_kb"]
     expected = {}
@@ -76,3 +77,13 @@ def test_the_newest_answer_is_found_without_answering_twice(spark):
     answers = R.evaluate_rules(packets(spark, [(0, "a", 5)]), rule_rows(spark, ("topk", 1, 10, 1)))
     plan = report.latest_snapshot(answers)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FlatMapGroupsInArrow") == 1 and "Join" not in plan.partition("FlatMapGroupsInArrow")[0]
+
+
+def test_only_the_newest_answers_become_messages(spark, scratch, monkeypatch):
+    packets(spark, [(0, "a", 5), (60_000, "b", 3)]).write.parquet(f"{scratch}/packet_log.parquet")
+    rule_rows(spark, ("topk", 1, 10, 1)).write.parquet(f"{scratch}/traffic_rules.parquet")
+    packed, package = [], report.package
+    monkeypatch.setattr(report, "package", lambda rows, *args: packed.append(rows.count()) or package(rows, *args))
+    feeds = {row["feed"]: row["names"] for row in plans.dashboard_feed(spark, scratch).collect()}
+    assert feeds == {"1": ["b"], "default_ip": ["b"], "default_pro": ["TCP"]}
+    assert packed == [1, 2]

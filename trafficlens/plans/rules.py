@@ -93,12 +93,11 @@ def dashboard_feed(spark: SparkSession, folder: str) -> DataFrame:
     dimensions as chart payloads; the feed table is replaced on each run."""
     packets, rules = _inputs(spark, folder)
     valid = R.validate_rules(rules).where("valid")
-    rule_msgs = report.result_payload(R.evaluate_rules(packets, rules), valid).withColumn(
-        "feed", F.col("rule_id").cast("string")
-    )
-    monitor_msgs = report.monitor_payload(_monitor_mix(packets)).withColumn("feed", F.col("type"))
-    msgs = rule_msgs.select(FEED_COLUMNS).unionByName(monitor_msgs.select(FEED_COLUMNS))
-    feeds = report.latest_snapshot(msgs, ["feed"])
+    answers = report.latest_snapshot(R.evaluate_rules(packets, rules))
+    rule_msgs = report.result_payload(answers, valid).withColumn("feed", F.col("rule_id").cast("string"))
+    mix = report.latest_snapshot(_monitor_mix(packets), ["dimension"])
+    monitor_msgs = report.monitor_payload(mix).withColumn("feed", F.col("type"))
+    feeds = rule_msgs.select(FEED_COLUMNS).unionByName(monitor_msgs.select(FEED_COLUMNS))
     path = store_path(spark, "dashboard_feed", folder) + "/feeds"
     replace_table(feeds, path)
     return spark.read.parquet(path).select(FEED_COLUMNS)
