@@ -87,3 +87,27 @@ def test_only_the_newest_answers_become_messages(spark, scratch, monkeypatch):
     feeds = {row["feed"]: row["names"] for row in plans.dashboard_feed(spark, scratch).collect()}
     assert feeds == {"1": ["b"], "default_ip": ["b"], "default_pro": ["TCP"]}
     assert packed == [1, 2]
+
+
+def after_answering(df):
+    """The part of the plan that works on answers."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("FlatMapGroupsInArrow")[0]
+
+
+def history(spark, folder):
+    packets(spark, [(0, "b", 5), (1000, "a", 5), (12_000, "a", 1), (700_000, "a", 2), (1_900_000, "c", 3)]).write.parquet(f"{folder}/packet_log.parquet")
+    rule_rows(spark, ("topk", 2, 10, 5), ("bandh", 0.1, 600, 60), ("topk", 0, 10, 10)).write.parquet(f"{folder}/traffic_rules.parquet")
+    return plans.evaluate_rules(spark, folder).collect()
+
+
+def test_activity_is_counted_without_shuffling_answers(spark, scratch):
+    rows = history(spark, scratch)
+    activity = plans.rule_activity_summary(spark, scratch)
+    assert "window_start" not in "".join(line for line in after_answering(activity).splitlines() if "hashpartitioning" in line)
+    assert "Expand" not in after_answering(activity) and after_answering(activity).count("HashAggregate") == 2
+    for row in activity.collect():
+        own = [r for r in rows if r["rule_id"] == row["rule_id"]]
+        assert (row["windows"], row["result_rows"]) == (len({r["window_start"] for r in own}), len(own))
+        assert row["first_window_end"] == min((r["window_end"] for r in own), default=None)
+        assert row["last_window_end"] == max((r["window_end"] for r in own), default=None)
+        assert row["max_volume_kb"] == max((r["volume_kb"] for r in own), default=None)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators import report
 from trafficlens.operators import rules as R
 from trafficlens.operators.keys import stack_dimensions
+from trafficlens.operators.periods import MESSAGES
 from trafficlens.operators.volume import windowed_volume
 from trafficlens.operators import detect
 from trafficlens.schema import RESULT_SCHEMA
@@ -108,7 +109,7 @@ def rule_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     largest volume; rules that never fired have zeros and nulls."""
     packets, rules = _inputs(spark, folder)
     valid = R.validate_rules(rules).where("valid")
-    return R.rule_activity(R.evaluate_rules(packets, rules), valid)
+    return R.rule_activity(R.evaluate_rules(packets, rules, MESSAGES), valid)
 
 
 # --- reference SQL ----------------------------------------------------------
