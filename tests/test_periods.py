@@ -1,7 +1,9 @@
 """Standing rules answered period by period, on small tables made up here."""
 
 import datetime as dt
+import json
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +113,25 @@ def test_activity_is_counted_without_shuffling_answers(spark, scratch):
         assert row["first_window_end"] == min((r["window_end"] for r in own), default=None)
         assert row["last_window_end"] == max((r["window_end"] for r in own), default=None)
         assert row["max_volume_kb"] == max((r["volume_kb"] for r in own), default=None)
+
+
+def test_messages_are_made_without_shuffling_answers(spark, scratch):
+    rows = history(spark, scratch)
+    messages = plans.result_payload(spark, scratch)
+    assert "Exchange hashpartitioning" not in after_answering(messages)
+    expected = {}
+    for r in sorted(rows, key=lambda r: (r["score"] if r["rule_id"] == 1 else 0, r["key"])):
+        expected.setdefault((r["rule_id"], r["window_start"]), []).append((r["key"], r["volume_kb"]))
+    found = messages.collect()
+    assert {(m["rule_id"], m["window_start"]): list(zip(m["names"], m["nums"])) for m in found} == expected and len(found) == len(expected)
+    for m in found:
+        data = [{"name": name, "num": num} for name, num in zip(m["names"], m["nums"])]
+        assert json.loads(m["payload"]) == {"type": m["type"], "data": data}
+
+
+@pytest.mark.parametrize("k", [1, 2, 5, 40])
+def test_largest_sums_with_many_keys_and_ties(k):
+    sums = np.random.default_rng(k).integers(-3, 9, (50, 97))
+    expected = [(w, key, rank) for w, row in enumerate(sums)
+                for rank, key in enumerate(sorted((i for i in range(97) if row[i] > 0), key=lambda i: (-row[i], i))[:k], 1)]
+    assert list(zip(*(part.tolist() for part in periods.largest(sums, k)))) == expected

@@ -33,8 +33,8 @@ def latest_snapshot(results: DataFrame, by: Sequence[str] = ("rule_id",)) -> Dat
     return results.withColumn("newest", newest).where(F.col("newest") == 1).drop("newest")
 
 
-def _payload(type_col, entries) -> F.Column:
-    data = F.transform(entries, lambda e: F.struct(e["name"].alias("name"), e["num"].alias("num")))
+def _payload(type_col, names, nums) -> F.Column:
+    data = F.zip_with(names, nums, lambda name, num: F.struct(name.alias("name"), num.alias("num")))
     return F.to_json(F.struct(type_col.alias("type"), data.alias("data")))
 
 
@@ -69,13 +69,18 @@ def package(
         F.col(type_col).alias("type"),
         F.transform("entries", lambda e: e["name"]).alias("names"),
         F.transform("entries", lambda e: e["num"]).alias("nums"),
-        _payload(F.col(type_col), F.col("entries")).alias("payload"),
-    )
+    ).withColumn("payload", _payload(F.col("type"), F.col("names"), F.col("nums")))
 
 
 def result_payload(results: DataFrame, rules: DataFrame) -> DataFrame:
-    """Chart messages of rule answers; ``rules`` supplies each rule's normalized kind."""
-    rows = results.join(F.broadcast(rules.select("rule_id", "kind")), "rule_id").withColumn(
+    """Chart messages of rule answers; ``rules`` supplies each rule's normalized kind.
+
+    Answers that come whole, with ``names`` and ``nums``, need no grouping.
+    """
+    rows = results.join(F.broadcast(rules.select("rule_id", "kind")), "rule_id")
+    if "names" in results.columns:
+        return rows.withColumnRenamed("kind", "type").withColumn("payload", _payload(F.col("type"), F.col("names"), F.col("nums")))
+    rows = rows.withColumn(
         "order", F.when(F.col("kind") == "topk", F.col("score"))
     )
     return package(rows, ["rule_id", "window_start", "window_end"], "kind", "volume_kb", "order")

@@ -68,7 +68,7 @@ def result_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Each rule answer per window as a chart message."""
     packets, rules = _inputs(spark, folder)
     valid = R.validate_rules(rules).where("valid")
-    return report.result_payload(R.evaluate_rules(packets, rules), valid).select(
+    return report.result_payload(R.evaluate_rules(packets, rules, MESSAGES), valid).select(
         "rule_id", "window_start", "window_end", "type", "names", "nums", "payload"
     )
 
