@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.test_regressions import RULES, START, packets
-from trafficlens.operators import periods, report
+from trafficlens.operators import incidents, periods, report
 from trafficlens.operators import rules as R
 from trafficlens.plans import rules as plans
 
@@ -135,3 +135,13 @@ def test_largest_sums_with_many_keys_and_ties(k):
     expected = [(w, key, rank) for w, row in enumerate(sums)
                 for rank, key in enumerate(sorted((i for i in range(97) if row[i] > 0), key=lambda i: (-row[i], i))[:k], 1)]
     assert list(zip(*(part.tolist() for part in periods.largest(sums, k)))) == expected
+
+
+def test_runs_of_answers_join_into_the_same_incidents(spark, monkeypatch):
+    """Few rows are shuffled, also where a run goes on in the next step or period."""
+    monkeypatch.setattr(periods, "CELLS", 7)
+    table = packets(spark, [(s * 1000, "ab"[s % 3 == 0], 1 + s % 4) for s in (*range(0, 60), *range(90, 130), *range(1190, 1230))])
+    rules = rule_rows(spark, ("topk", 1, 10, 5), ("topk", 2, 20, 10), ("bandh", 0.4, 10, 10))
+    rows, spells = R.evaluate_rules(table, rules), R.evaluate_rules(table, rules, periods.SPELLS)
+    merged = [sorted(map(tuple, incidents.merge_answers(df).collect())) for df in (rows, spells)]
+    assert merged[0] == merged[1] and spells.count() < rows.count()

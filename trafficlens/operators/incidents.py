@@ -15,13 +15,16 @@ DAY = 86_400 * MICROS
 def merge_answers(answers: DataFrame) -> DataFrame:
     """One row for each rule, key and run of windows that overlap or touch.
 
-    A rule's windows are equally long, so a window can only continue the one before it.
+    ``answers`` may come as runs already (see :data:`periods.SPELLS`), which are then joined on.
     """
+    if "windows" not in answers.columns:
+        answers = answers.withColumns({"windows": F.lit(1), "max_kb": F.col("volume_kb")})
     order = Window.partitionBy("rule_id", "key").orderBy("window_start")
-    begins = F.when(F.col("window_start") <= F.lag("window_end").over(order), 0).otherwise(1)
+    so_far = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("window_start") <= so_far, 0).otherwise(1)
     return answers.withColumn("begins", begins).withColumn("incident", F.sum("begins").over(order)).groupBy("rule_id", "key", "incident").agg(
-        F.min("window_start").alias("incident_start"), F.max("window_end").alias("incident_end"), F.count("*").alias("windows"),
-        F.max("volume_kb").alias("max_kb")).drop("incident")
+        F.min("window_start").alias("incident_start"), F.max("window_end").alias("incident_end"), F.sum("windows").alias("windows"),
+        F.max("max_kb").alias("max_kb")).drop("incident")
 
 
 def traffic_within(spans: DataFrame, packets: DataFrame) -> DataFrame:

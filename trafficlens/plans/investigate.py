@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import flows, incidents
 from trafficlens.operators import rules as R
+from trafficlens.operators.periods import SPELLS
 from trafficlens.plans.rules import EVALUATE_RULES_SQL, VALIDATED_RULES_CTE
 from trafficlens.session import settle
 from trafficlens.sources.tables import read_table
@@ -38,7 +39,7 @@ def exposure_trace(spark: SparkSession, folder: str) -> DataFrame:
 def rule_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """One incident for each burst of answers of a rule about a key."""
     packets, rules = read_table(spark, folder, "packet_log"), read_table(spark, folder, "traffic_rules")
-    merged = settle(incidents.merge_answers(R.evaluate_rules(packets, rules)), "incidents")
+    merged = settle(incidents.merge_answers(R.evaluate_rules(packets, rules, SPELLS)), "incidents")
     return incidents.incident_traffic(merged, R.small(R.validate_rules(rules).where("valid")), packets)
 
 
