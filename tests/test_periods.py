@@ -5,6 +5,7 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +146,11 @@ def test_runs_of_answers_join_into_the_same_incidents(spark, monkeypatch):
     rows, spells = R.evaluate_rules(table, rules), R.evaluate_rules(table, rules, periods.SPELLS)
     merged = [sorted(map(tuple, incidents.merge_answers(df).collect())) for df in (rows, spells)]
     assert merged[0] == merged[1] and spells.count() < rows.count()
+
+
+def test_published_answers_are_compressed_well(spark, scratch):
+    history(spark, scratch)
+    files = plans.write_results(spark, scratch).inputFiles()
+    written = [pq.ParquetFile(file.removeprefix("file://")).metadata for file in files]
+    found = {data.row_group(i).column(0).compression for data in written for i in range(data.num_row_groups)}
+    assert found == {"ZSTD"}
