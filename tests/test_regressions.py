@@ -6,6 +6,7 @@ import glob
 from pyspark.sql import functions as F
 
 from trafficlens.functions.fields import file_opened_at
+from trafficlens.operators import quality
 from trafficlens.operators.budget import over_budget
 from trafficlens.operators.learn import seasonal_baseline, source_mix_features
 from trafficlens.operators.profiles import _cut_files
@@ -118,3 +119,15 @@ def test_the_largest_sizes_add_up_within_a_window(spark):
         vol = windowed_volume(key_by(df, "src_ip"), size, slide).where(F.col("window_start") == START)
         assert [str(r["volume_units"]) for r in vol.where("key = 'a'").collect()] == ["11999999999999.999988"]
         assert [(r["active_keys"], str(r["total_units"])) for r in window_totals(vol).collect()] == [(2, "12000000000000.999988")]
+
+
+def test_only_rows_whose_hash_repeats_are_grouped_whole(spark, monkeypatch):
+    row = lambda i, src, dst: (i, 1, START, START, "ipv4", src, dst, None, None)
+    # a hash passes over nulls, so the rows of 2 have one hash though they differ
+    log = spark.createDataFrame([row(1, "a", "b"), row(2, None, "a"), row(2, "a", None), row(None, "a", "b"), row(1, "a", "b"), row(None, "a", "b"), row(1, "a", "b")], PACKETS)
+    found = quality.duplicate_rows(log)
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()
+    want = {(*row(1, "a", "b"), 3), (*row(None, "a", "b"), 2)}
+    assert set(map(tuple, found.collect())) == want
+    monkeypatch.setattr(quality, "BROADCAST_HASHES", 0)
+    assert set(map(tuple, quality.duplicate_rows(log).collect())) == want

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.timefn import MICROS, floor_micros, micros, seconds_between
 from trafficlens.operators.volume import size_units, units_to_kb
+from trafficlens.session import settle
 
 PACKET_LOG_COLUMNS = [
     "packet_id", "source_id", "ts", "ingested_at", "ip_version", "src_ip", "dst_ip", "protocol", "size_kb",
 ]
+BROADCAST_HASHES = 4_000_000  # of eight bytes each
 
 
 def late_arrivals(packets: DataFrame, delay_s: float = 60.0) -> DataFrame:
@@ -31,7 +33,15 @@ def late_arrivals(packets: DataFrame, delay_s: float = 60.0) -> DataFrame:
 
 
 def duplicate_rows(packets: DataFrame) -> DataFrame:
-    """Rows stored more than once (all columns equal, nulls equal), with their count."""
+    """Rows stored more than once (all columns equal, nulls equal), with their count.
+
+    Most rows occur once, so whole rows are grouped only where their hash repeats; tasks
+    hold no more than hashes of the others.  Where very many hashes repeat, all rows are grouped.
+    """
+    row_hash = F.xxhash64(*PACKET_LOG_COLUMNS).alias("row_hash")
+    repeated = settle(packets.groupBy(row_hash).agg(F.count("*").alias("n")).where("n > 1").select("row_hash"), "repeated-rows")
+    if repeated.count() <= BROADCAST_HASHES:
+        packets = packets.select("*", row_hash).join(F.broadcast(repeated), "row_hash", "left_semi")
     return (
         packets.groupBy(*PACKET_LOG_COLUMNS)
         .agg(F.count("*").alias("copies"))
