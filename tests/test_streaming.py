@@ -3,6 +3,7 @@ batches, and a restart from the checkpoint neither loses nor repeats rows."""
 
 import datetime as dt
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from trafficlens.streaming import answers as A
 from trafficlens.streaming import landing as L
 from trafficlens.streaming import live
 from trafficlens.streaming import windows as W
-from trafficlens.streaming.marks import make_folder, run_to_end
+from trafficlens.streaming.marks import Mark, make_folder, run_to_end
 
 EPOCH = 1704067200
 T0 = dt.datetime(2024, 1, 1)
@@ -151,6 +152,16 @@ def test_windows_open_at_a_stop_are_published_once_after_resuming(spark, scratch
     assert 0 < published.count() < got.count()
 
 
+def test_the_mix_of_traffic_shuffles_sums_once(spark):
+    """Windows overlap, so there are many more sums of windows than of seconds."""
+    sums = spark.createDataFrame([("protocol", "TCP", at(3), at(3), at(4), Decimal(6)), ("protocol", "UDP", at(4), at(4), at(5), Decimal(2))], A.SUMS_SCHEMA)
+    mix, _ = A.monitor_answer(lambda since: sums, Mark())
+    assert mix._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r["window_start"], r["key"]): r["share"] for r in mix.collect()} == {
+        (at(s), key): share for s in (-6, -4, -2, 0, 2, 4) for key, share in
+        ((("TCP", 1.0),) if s == -6 else (("UDP", 1.0),) if s == 4 else (("TCP", 0.75), ("UDP", 0.25)))}
+
+
 @pytest.mark.parametrize("cuts", [(16,), (4, 5, 13, 16)])
 def test_late_files_count_in_the_windows_that_wait_for_them(spark, scratch, cuts):
     """One rule that reports every address, against counting each packet by itself."""
