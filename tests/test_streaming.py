@@ -162,6 +162,17 @@ def test_the_mix_of_traffic_shuffles_sums_once(spark):
         ((("TCP", 1.0),) if s == -6 else (("UDP", 1.0),) if s == 4 else (("TCP", 0.75), ("UDP", 0.25)))}
 
 
+def test_small_files_are_not_looked_up_in_a_task_each(spark, scratch):
+    lines = [(f"src-1/Packets{EPOCH + s}", 1, "1 ipv4 a b TCP 1.5") for s in range(80)]  # made up
+    folder = make_folder(spark, f"{scratch}/files")
+    write_landing_files(spark.createDataFrame(lines, "path string, line_no int, value string"), folder)
+    queries, tracker = live.start_monitor(spark, folder, f"{scratch}/monitor", available_now=True), spark.sparkContext.statusTracker()
+    for query in queries:
+        run_to_end(query)
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+        assert 0 < max(stage.numTasks for stage in stages if stage) < len(lines)
+
+
 @pytest.mark.parametrize("cuts", [(16,), (4, 5, 13, 16)])
 def test_late_files_count_in_the_windows_that_wait_for_them(spark, scratch, cuts):
     """One rule that reports every address, against counting each packet by itself."""
