@@ -13,6 +13,7 @@ from trafficlens.operators import rules as R
 from trafficlens.operators.keys import stack_dimensions
 from trafficlens.operators.parse import parse_packets
 from trafficlens.operators.volume import windowed_volume
+from trafficlens.plans import streams
 from trafficlens.schema import LANDED_LINE_SCHEMA, RULE_SCHEMA
 from trafficlens.sources.landing import write_landing_files
 from trafficlens.streaming import answers as A
@@ -79,6 +80,17 @@ def test_a_batch_tried_again_changes_nothing(spark, scratch):
     assert L.stored_packets(spark, scratch).count() == 10
 
 
+def test_recorded_lines_are_written_once_in_order_of_arrival(spark, scratch):
+    rows = landed_rows()
+    lines = spark.createDataFrame(rows, LANDED_LINE_SCHEMA)
+    lines.select("file_id", "line_no", "value").write.parquet(f"{scratch}/packet_lines.parquet")
+    lines.select("file_id", "source_id", "path", F.col("arrived_at").alias("modified_at")).distinct().write.parquet(f"{scratch}/packet_files.parquet")
+    parts = [spark.read.schema(LANDED_LINE_SCHEMA).parquet(part).collect() for part in streams.recorded_portions(spark, scratch, f"{scratch}/recorded")]
+    assert len(parts) == 3 and all(parts)
+    assert sorted(tuple(row) for part in parts for row in part) == sorted(rows)
+    assert all(max(r["arrived_at"] for r in a) < min(r["arrived_at"] for r in b) for a, b in zip(parts, parts[1:]))
+
+
 def late_files():
     """Made-up files in order of arrival: the seconds they were opened jump back and forth."""
     opened = [0, 40, 5, 130, 71, 69, 60, 200, 139, 141, 135, 128, 400, 330, 341, 339]
