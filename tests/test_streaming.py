@@ -162,6 +162,9 @@ def test_windows_open_at_a_stop_are_published_once_after_resuming(spark, scratch
         assert sorted(got.collect()) == sorted(want.collect())
     published = spark.read.parquet(f"{root}/answers")
     assert 0 < published.count() < got.count()
+    # open seconds are most of what a stream keeps, so each holds its sum and what tells it apart
+    state = spark.read.format("statestore").load(f"{root}/checkpoint").select("key.*", "value.*")
+    assert set(state.columns) == {"closed_at", "dimension", "key", "sum", "isEmpty"}  # Spark's sums note whether they are empty
 
 
 def test_the_mix_of_traffic_shuffles_sums_once(spark):
