@@ -1,8 +1,15 @@
 """Stages of the document pipeline on small tables made up here."""
 
+import gc
+import weakref
 from collections import Counter
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from trafficlens.llm import bpe, language, minhash
+from trafficlens.llm.tables import settled
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,3 +45,32 @@ def test_mix_repeats_each_row_by_its_own_times(spark):
     assert sum(found.values()) == 60
     assert 20 <= found[words("a", 10)] <= 40
     assert all(1 <= found[words(f"n{k}", 10)] <= 2 for k in range(20))
+
+
+def test_tasks_of_other_stages_drop_the_encoder_tables(spark, monkeypatch):
+    docs, tasks = table(spark, [(1, words("a"), "s")]), []
+    plain = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, *rest: tasks.append(task) or plain(self, task, *rest))
+    texts = docs.select("doc_id", "text")
+    minhash.described(texts, 5)
+    minhash.shingle_sets(texts, 5)
+    language.word_counts(docs, "text", "lang")
+    language.identify(docs, None)
+    assert len(tasks) == 4
+    ranks = frozenset({bytes((k,)): k for k in range(256)}.items())
+    for task in tasks:
+        tables = weakref.ref(bpe.pieces_of(ranks))
+        assert bpe.pieces_of(ranks) is tables()
+        list(task(iter(())))
+        gc.collect()
+        assert tables() is None
+
+
+def test_stored_texts_come_in_small_row_groups(spark):
+    """A task holds a row group in memory; these texts can't be compressed and take about 20 MB."""
+    texts = spark.range(0, 5000, 1, 1).select(F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(64)), lambda k: F.sha2(F.concat_ws(" ", "id", k), 256)), "").alias("text"))
+    path = settled(texts, "texts").inputFiles()[0].removeprefix("file://")
+    stored = pq.ParquetFile(path).metadata
+    assert stored.num_rows == 5000
+    assert max(stored.row_group(k).total_byte_size for k in range(stored.num_row_groups)) < 8 << 20

@@ -18,7 +18,6 @@ import base64
 import codecs
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,6 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.llm.worker import kept
 from trafficlens.sources.tables import read_table
 
 #: Splits a text into the pieces that are encoded one by one.
@@ -172,10 +172,9 @@ class Pieces(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
 def pieces_of(ranks: frozenset) -> Pieces:
-    """One table of pieces for all tasks that a Python worker runs."""
-    return Pieces(Transducer(dict(ranks)))
+    """One table of pieces for all encoding tasks that a Python worker runs in a row."""
+    return kept(("pieces", ranks), lambda: Pieces(Transducer(dict(ranks))))
 
 
 class Utf8Stream:

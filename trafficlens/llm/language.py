@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
 from trafficlens.llm.tables import settled
+from trafficlens.llm.worker import forget
 from trafficlens.sources.tables import read_table
 
 #: Letters are folded to 16 bits, so that up to four of them make one 64-bit hash.
@@ -74,6 +75,7 @@ def word_counts(df: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     schema = pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]):
+        forget()
         seen: dict[str, Counter] = {}
 
         def flushed():
@@ -244,6 +246,7 @@ def identify(df: DataFrame, models: LanguageModels | None, id_col: str = "doc_id
     are.  Null texts and texts without letters are ``und``, with score 0, and rejected.
     """
     def predict(batches: Iterator[pa.RecordBatch]):
+        forget()
         numbers: dict[str, int] = {}
         scores = np.zeros((0, len(models.langs) if models else 1), np.float32)
         for batch in batches:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from trafficlens.llm.buckets import chunk_pairs, groups, shared_first
 from trafficlens.llm.components import components
 from trafficlens.llm.tables import settled
+from trafficlens.llm.worker import forget
 from trafficlens.sources.tables import read_table
 
 #: Words of a shingle, unless said otherwise.
@@ -87,6 +88,7 @@ def described(df: DataFrame, size: int) -> DataFrame:
     An empty set has neither digest nor bands.
     """
     def describe(batches: Iterator[pa.RecordBatch]):
+        forget()
         hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
@@ -180,6 +182,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def shingle_sets(df: DataFrame, size: int) -> DataFrame:
     """``id`` and ``shingles``, the sorted hashes of the set, for each (id, text)."""
     def hashed(batches: Iterator[pa.RecordBatch]):
+        forget()
         hashes = WordHashes()
         for batch in batches:
             sets = [shingles(text, hashes, size).tobytes() for text in batch.column(1).to_pylist()]

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from trafficlens.session import checkpoint_root
 
+#: Tasks hold a row group at a time when they write or read, and whole texts make wide rows.
+ROW_GROUP_BYTES = 4 << 20
+
 
 def settled(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
@@ -19,5 +22,5 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
